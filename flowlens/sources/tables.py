@@ -12,6 +12,9 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+_checked: set = set()
+
+
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one raw table from ``data_dir`` with its declared schema.
 
@@ -20,11 +23,25 @@ def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """
     prepare(spark)
     declared = schemas.RAW_TABLES[name]
-    df = spark.read.schema(declared).parquet(table_path(data_dir, name))
-    require_columns(spark.read.parquet(table_path(data_dir, name)), declared.fieldNames(), name)
+    path = table_path(data_dir, name)
+    df = spark.read.schema(declared).parquet(path)
+    if path not in _checked:
+        stored = spark.read.parquet(path)
+        require_columns(stored, declared.fieldNames(), name)
+        _check_types(stored, declared, name)
+        _checked.add(path)
     return df
 
 
+def _check_types(stored: DataFrame, declared, name: str) -> None:
+    have = {f.name: f.dataType for f in stored.schema.fields}
+    bad = [f.name for f in declared.fields
+           if have[f.name] != f.dataType and not (
+               f.dataType.typeName() == "timestamp" and have[f.name].typeName() == "timestamp_ntz")]
+    if bad:
+        raise TypeError(f"{name}: columns {bad} have types other than declared")
+
+
 def require_columns(df: DataFrame, names, what: str = "input") -> DataFrame:
     missing = [c for c in names if c not in df.columns]
     if missing:
