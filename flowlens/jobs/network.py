@@ -125,3 +125,18 @@ def fee_spike_all_blocks_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     d = network_daily_all_blocks(spark, data_dir).select("day", "mean_base_fee_gwei")
     d = S.add_rolling_mean(d, "mean_base_fee_gwei", "baseline", 7, 3, count_rows=True)
     return S.add_spike(d, "mean_base_fee_gwei", "baseline", "fee_spike")
+
+
+def calendar_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per calendar day: flows present, an ether price present, a decodable noon block."""
+    from flowlens.jobs import prices as price_jobs
+    cal = trace_calendar(spark, data_dir)
+    flows = flow_jobs.all_days_flows_df(spark, data_dir).select("day", F.lit(True).alias("has_flow"))
+    price = (price_jobs.main_price(spark, data_dir).where(F.col("price_usd").isNotNull())
+             .select("day", F.lit(True).alias("has_price")))
+    metrics, _ = block_metrics_all_df(spark, data_dir)
+    sample = sample_blocks(cal, tables.block_times(spark, data_dir))
+    net = (sample.join(metrics.select(F.col("number").alias("block_number")), "block_number")
+           .select("day", F.lit(True).alias("has_network")))
+    out = cal.join(flows, "day", "left").join(price, "day", "left").join(net, "day", "left")
+    return out.select("day", *[F.coalesce(c, F.lit(False)).alias(c) for c in ("has_flow", "has_price", "has_network")])
