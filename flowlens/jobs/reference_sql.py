@@ -1,0 +1,190 @@
+"""DuckDB SQL stating what the trace-based jobs return, over the raw tables
+registered as views under their own names.  Used by the tests as an
+independent second implementation; ``lower`` is given the Unicode default
+mapping of the dotted capital I, which DuckDB would otherwise fold to a
+plain 'i'."""
+
+from __future__ import annotations
+
+# Lower-cased label name, Unicode default lower-casing.
+LOWER_NAME = "lower(replace(name, chr(304), 'i' || chr(775)))"
+
+# The exchange brand terms, searched in this order.
+TERMS_REGEX = "binance|kraken|coinbase|okx|kucoin|bybit|gate|huobi|htx|bitfinex|bitstamp|gemini|mexc"
+
+# Distinct lower-cased addresses of exchange-labelled wallets.
+EXCHANGE_SET_SQL = f"""
+SELECT DISTINCT lower(address) AS addr FROM address_labels
+WHERE address IS NOT NULL AND regexp_matches({LOWER_NAME}, '{TERMS_REGEX}')
+"""
+
+# Counted transfers with exactly one exchange endpoint, one row per trace.
+EXCHANGE_TRANSFERS_SQL = f"""
+WITH cex AS ({EXCHANGE_SET_SQL}),
+t AS (
+  SELECT DISTINCT tx_hash, trace_address, block_time, lower("from") AS f, lower("to") AS r,
+         CAST(value AS DECIMAL(38,0)) AS wei
+  FROM traces
+  WHERE success AND "from" IS NOT NULL AND "to" IS NOT NULL AND regexp_full_match(value, '[0-9]{{1,38}}')
+)
+SELECT tx_hash, trace_address, timezone('UTC', block_time) AS block_time,
+       CAST(timezone('UTC', block_time) AS DATE) AS day,
+       CASE WHEN r IN (SELECT addr FROM cex) THEN 'in' ELSE 'out' END AS direction,
+       CASE WHEN r IN (SELECT addr FROM cex) THEN r ELSE f END AS exchange_address,
+       CASE WHEN r IN (SELECT addr FROM cex) THEN f ELSE r END AS counterparty,
+       CAST(wei AS DOUBLE) / 1e18 AS value_eth, wei
+FROM t WHERE (r IN (SELECT addr FROM cex)) <> (f IN (SELECT addr FROM cex))
+"""
+
+
+def flows_by_sql(key_sql: str, key_name: str) -> str:
+    """Inflow/outflow/netflow per key over the exchange transfers."""
+    return f"""
+WITH x AS ({EXCHANGE_TRANSFERS_SQL})
+SELECT {key_sql} AS {key_name},
+  COALESCE(CAST(SUM(CASE WHEN direction = 'in' THEN wei END) AS DOUBLE), 0) / 1e18 AS eth_inflow,
+  COALESCE(CAST(SUM(CASE WHEN direction = 'out' THEN wei END) AS DOUBLE), 0) / 1e18 AS eth_outflow,
+  COALESCE(CAST(SUM(CASE WHEN direction = 'in' THEN wei END) AS DOUBLE), 0) / 1e18
+  - COALESCE(CAST(SUM(CASE WHEN direction = 'out' THEN wei END) AS DOUBLE), 0) / 1e18 AS netflow_eth
+FROM x GROUP BY 1
+"""
+
+
+# Daily flows over the whole history.
+DAILY_FLOWS_ALL_DAYS_SQL = flows_by_sql("day", "day")
+
+# Hourly flows over the whole history.
+HOURLY_FLOWS_SQL = flows_by_sql("date_trunc('hour', block_time)", "hour")
+
+# Weekly flows (Monday start) with active days.
+WEEKLY_FLOWS_SQL = f"""
+WITH x AS ({EXCHANGE_TRANSFERS_SQL})
+SELECT CAST(date_trunc('week', day) AS DATE) AS week_start,
+  COALESCE(CAST(SUM(CASE WHEN direction = 'in' THEN wei END) AS DOUBLE), 0) / 1e18 AS eth_inflow,
+  COALESCE(CAST(SUM(CASE WHEN direction = 'out' THEN wei END) AS DOUBLE), 0) / 1e18 AS eth_outflow,
+  COALESCE(CAST(SUM(CASE WHEN direction = 'in' THEN wei END) AS DOUBLE), 0) / 1e18
+  - COALESCE(CAST(SUM(CASE WHEN direction = 'out' THEN wei END) AS DOUBLE), 0) / 1e18 AS netflow_eth,
+  CAST(COUNT(DISTINCT day) AS INTEGER) AS n_days
+FROM x GROUP BY 1
+"""
+
+# Exchange transfers, as the job returns them.
+EXCHANGE_TRANSFERS_OUT_SQL = f"""
+SELECT tx_hash, trace_address, block_time, day, direction, exchange_address, counterparty, value_eth
+FROM ({EXCHANGE_TRANSFERS_SQL})
+"""
+
+# Daily flows per exchange wallet.
+WALLET_FLOWS_SQL = f"""
+WITH x AS ({EXCHANGE_TRANSFERS_SQL})
+SELECT day, exchange_address,
+  COALESCE(CAST(SUM(CASE WHEN direction = 'in' THEN wei END) AS DOUBLE), 0) / 1e18 AS eth_inflow,
+  COALESCE(CAST(SUM(CASE WHEN direction = 'out' THEN wei END) AS DOUBLE), 0) / 1e18 AS eth_outflow,
+  COALESCE(CAST(SUM(CASE WHEN direction = 'in' THEN wei END) AS DOUBLE), 0) / 1e18
+  - COALESCE(CAST(SUM(CASE WHEN direction = 'out' THEN wei END) AS DOUBLE), 0) / 1e18 AS netflow_eth,
+  COUNT(*) AS n_transfers
+FROM x GROUP BY 1, 2
+"""
+
+# Transfers between two exchange wallets, per day.
+INTERNAL_TRANSFERS_SQL = f"""
+WITH cex AS ({EXCHANGE_SET_SQL}),
+t AS (
+  SELECT DISTINCT tx_hash, trace_address, block_time, lower("from") AS f, lower("to") AS r,
+         CAST(value AS DECIMAL(38,0)) AS wei
+  FROM traces
+  WHERE success AND "from" IS NOT NULL AND "to" IS NOT NULL AND regexp_full_match(value, '[0-9]{{1,38}}')
+)
+SELECT CAST(timezone('UTC', block_time) AS DATE) AS day, COUNT(*) AS n_transfers,
+       CAST(SUM(wei) AS DOUBLE) / 1e18 AS eth_volume
+FROM t WHERE r IN (SELECT addr FROM cex) AND f IN (SELECT addr FROM cex) GROUP BY 1
+"""
+
+# Exact distinct depositors and withdrawers per day.
+DISTINCT_DEPOSITORS_SQL = f"""
+WITH x AS ({EXCHANGE_TRANSFERS_SQL})
+SELECT day, COUNT(DISTINCT CASE WHEN direction = 'in' THEN counterparty END) AS n_depositors,
+       COUNT(DISTINCT CASE WHEN direction = 'out' THEN counterparty END) AS n_withdrawers
+FROM x GROUP BY day
+"""
+
+
+def top_counterparties_sql(direction: str, amount: str, k: int = 10) -> str:
+    return f"""
+WITH x AS ({EXCHANGE_TRANSFERS_SQL}),
+s AS (SELECT day, counterparty, CAST(SUM(wei) AS DOUBLE) / 1e18 AS eth, COUNT(*) AS n_transfers
+      FROM x WHERE direction = '{direction}' GROUP BY 1, 2),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY day ORDER BY eth DESC, counterparty ASC) AS INTEGER) AS rank FROM s)
+SELECT day, rank, counterparty AS address, eth AS {amount}, n_transfers FROM r WHERE rank <= {k}
+"""
+
+
+TOP_DEPOSITORS_SQL = top_counterparties_sql("in", "eth_sent")
+TOP_WITHDRAWERS_SQL = top_counterparties_sql("out", "eth_received")
+
+# First-time and returning depositors per day.
+NEW_DEPOSITORS_SQL = f"""
+WITH x AS ({EXCHANGE_TRANSFERS_SQL}),
+p AS (SELECT DISTINCT day, counterparty FROM x WHERE direction = 'in'),
+f AS (SELECT counterparty, MIN(day) AS first_day FROM p GROUP BY 1)
+SELECT day, COUNT(*) FILTER (WHERE day = first_day) AS n_new, COUNT(*) FILTER (WHERE day <> first_day) AS n_returning
+FROM p JOIN f USING (counterparty) GROUP BY day
+"""
+
+# Exact interpolated transfer-size percentiles per day and direction.
+TRANSFER_PERCENTILES_SQL = f"""
+WITH x AS ({EXCHANGE_TRANSFERS_SQL})
+SELECT day, direction, COUNT(*) AS n, quantile_cont(value_eth, 0.5) AS p50, quantile_cont(value_eth, 0.9) AS p90,
+       quantile_cont(value_eth, 0.99) AS p99, MAX(value_eth) AS max_eth
+FROM x GROUP BY 1, 2
+"""
+
+# Per-day data-quality counts of delivered traces.
+TRACE_QUALITY_SQL = """
+WITH k AS (
+  SELECT CAST(timezone('UTC', block_time) AS DATE) AS day, tx_hash, trace_address, COUNT(*) AS copies,
+         bool_or(NOT coalesce(regexp_full_match(value, '[0-9]{1,38}'), false)) AS bad_value,
+         bool_or("to" IS NULL) AS null_to, bool_or(NOT coalesce(success, false)) AS failed,
+         bool_or(regexp_matches("from", '[A-Z]') OR coalesce(regexp_matches("to", '[A-Z]'), false)) AS mixed
+  FROM traces GROUP BY 1, 2, 3)
+SELECT day, SUM(copies) AS n_rows, COUNT(*) AS n_traces, SUM(copies) - COUNT(*) AS n_repeats,
+       COUNT(*) FILTER (WHERE bad_value) AS n_bad_value, COUNT(*) FILTER (WHERE null_to) AS n_null_to,
+       COUNT(*) FILTER (WHERE failed) AS n_failed, COUNT(*) FILTER (WHERE mixed) AS n_mixed_case
+FROM k GROUP BY day
+"""
+
+# Late arrivals per day.
+LATE_TRACES_SQL = """
+WITH a AS (
+  SELECT CAST(timezone('UTC', block_time) AS DATE) AS day, tx_hash, trace_address, block_time,
+         MIN(ingested_at) AS arrival
+  FROM traces GROUP BY 1, 2, 3, 4)
+SELECT day, COUNT(*) AS n_traces,
+       COUNT(*) FILTER (WHERE epoch_us(arrival) - epoch_us(block_time) > 3600000000) AS n_late,
+       CAST(floor(MAX(epoch_us(arrival) - epoch_us(block_time)) / 1000000) AS BIGINT) AS max_delay_s
+FROM a GROUP BY day
+"""
+
+# Per saved query: execution states, mean queue and run seconds.
+QUERY_EXECUTION_STATS_SQL = """
+SELECT query_id, COUNT(*) AS n_executions,
+  COUNT(*) FILTER (WHERE state = 'QUERY_STATE_COMPLETED') AS n_completed,
+  COUNT(*) FILTER (WHERE state = 'QUERY_STATE_FAILED') AS n_failed,
+  COUNT(*) FILTER (WHERE state = 'QUERY_STATE_EXECUTING') AS n_executing,
+  AVG((epoch_us(started_at) - epoch_us(submitted_at)) / 1e6) AS mean_queue_s,
+  AVG((epoch_us(ended_at) - epoch_us(started_at)) / 1e6) AS mean_run_s
+FROM query_executions GROUP BY query_id
+"""
+
+# Latest block at or before noon UTC of every trace calendar day.
+NOON_BLOCK_ASOF_SQL = """
+WITH b AS (SELECT CAST(timezone('UTC', min(block_time)) AS DATE) AS lo,
+                  CAST(timezone('UTC', max(block_time)) AS DATE) AS hi FROM traces),
+cal AS (SELECT CAST(d AS DATE) AS day FROM b, generate_series(b.lo, b.hi, INTERVAL 1 DAY) g(d)),
+a AS (SELECT day, (epoch(CAST(day AS TIMESTAMP)) + 43200)::BIGINT AS anchor_s FROM cal),
+m AS (
+  SELECT a.day, a.anchor_s, max(bt.unix_ts) AS ts FROM a JOIN block_times bt ON bt.unix_ts <= a.anchor_s
+  GROUP BY 1, 2)
+SELECT m.day, make_timestamp(m.anchor_s * 1000000) AS anchor_ts, max(bt.number) AS block_number, m.ts AS block_unix_ts
+FROM m JOIN block_times bt ON bt.unix_ts = m.ts GROUP BY m.day, m.anchor_s, m.ts
+"""

@@ -54,9 +54,9 @@ def clean_traces(traces: DataFrame) -> DataFrame:
     )
 
 
-def counted_candidates(traces: DataFrame) -> DataFrame:
+def counted_candidates(traces: DataFrame, extra=()) -> DataFrame:
     """Traces that can count as transfers: success true, both endpoints present,
-    value valid.  Narrow projection with lower-cased endpoints."""
+    value valid.  Narrow projection with lower-cased endpoints (plus ``extra``)."""
     return (
         traces.where(F.col("success") & F.col("from").isNotNull() & F.col("to").isNotNull()
                      & is_wei_text("value"))
@@ -64,7 +64,7 @@ def counted_candidates(traces: DataFrame) -> DataFrame:
             "tx_hash", "trace_address", "block_time",
             normalize_address("from").alias("from_address"),
             normalize_address("to").alias("to_address"),
-            wei_value("value").alias("value_wei"),
+            wei_value("value").alias("value_wei"), *extra,
         )
     )
 

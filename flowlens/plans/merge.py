@@ -1,73 +1,84 @@
-"""Merge each delivery of traces into the daily flows table.
+"""Merge deliveries of traces into the daily flows table.
 
 A delivery batch is the set of traces whose ``ingested_at`` falls on one UTC
-date; batches are applied in date order.  Applying batch b recomputes the
-days its traces touch, over every trace delivered up to b (so a late row and
-its earlier siblings count together, repeats once), and records for those
-days the attempt holding their new rows: changed days are updated, new days
-inserted, untouched days keep their rows.  A log of applied batches makes a
-rerun skip them; re-applying one recomputes the same rows.
+date; batches apply in date order.  After batch b the table holds, for every
+day, the flows over all traces delivered up to b: applying b updates the
+days its traces touch and inserts days seen for the first time; other days
+keep their rows.
+
+All pending batches are computed in one pass rather than one job per batch:
+
+1. counted exchange transfers are deduplicated by a grouped aggregate that
+   also keeps each transfer's first delivery date (copies are identical
+   rows, so grouping by the whole narrow row is the dedup);
+2. exact sums per (day, first delivery date) - a table of about five rows
+   per day, since rows land at most a few days late;
+3. the row batch b writes for day d is the sum of step 2 over first
+   delivery dates <= b: a join of two small tables.
+
+Each batch's upserted rows are kept as a change table; the current table
+takes, per day, the row of the latest applied batch that touched it.  A log
+of applied batches makes reruns skip them.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowlens.functions.columns import day_of
+from flowlens.functions.columns import day_of, wei_high, wei_low
 from flowlens.jobs.common import exchange_set
 from flowlens.operators import transfers as X
-from flowlens.plans.backfill import SCHEMA, _utc
+from flowlens.plans.backfill import SCHEMA
 from flowlens.session import new_run_id
 from flowlens.sources import tables
 from flowlens.sources.store import TableStore
 
 TABLE = "exchange_flows_merged"
+CHANGES = "exchange_flows_merged_changes"
 BATCHES = "exchange_flows_merged_batches"
 
 
-def delivery_batches(traces: DataFrame) -> list[tuple[dt.date, list[dt.date]]]:
-    """(ingest date, block days it touches), in ingest-date order.
-
-    One aggregate over the traces; the result has one row per ingest date
-    with its set of days, small enough to plan the batches on the driver.
-    """
-    rows = (traces.select(F.to_date("ingested_at").alias("batch"), day_of("block_time").alias("day"))
-            .distinct().groupBy("batch").agg(F.array_sort(F.collect_set("day")).alias("days"))
-            .orderBy("batch").collect())
-    return [(r["batch"], list(r["days"])) for r in rows]
-
-
-def apply_batch(spark: SparkSession, store: TableStore, traces: DataFrame, cex: DataFrame,
-                batch: dt.date, days: list[dt.date], upto: dt.date) -> None:
-    delivered = traces.where(F.col("ingested_at") < F.lit(_utc(upto + dt.timedelta(days=1))))
-    start, end = _utc(min(days)), _utc(max(days) + dt.timedelta(days=1))
-    delivered = delivered.where((F.col("block_time") >= F.lit(start)) & (F.col("block_time") < F.lit(end)))
-    flows = X.daily_flows(delivered, cex).where(F.col("day").isin(days))
-    attempt = f"{batch.isoformat()}_{new_run_id()}"
-    store.write_partitions(TABLE, flows, "day", attempt)
-    store.commit_partitions(TABLE, [d.isoformat() for d in days], attempt)
-    store.commit_partitions(BATCHES, [batch.isoformat()], attempt)
+def batch_changes(traces: DataFrame, cex: DataFrame, pending: DataFrame) -> DataFrame:
+    """Rows each pending batch upserts: (batch, day, eth_inflow, eth_outflow, netflow_eth)."""
+    candidates = X.counted_candidates(traces.withColumn("_delivered", F.to_date("ingested_at")), extra=["_delivered"])
+    flagged = X.flag_exchange_endpoints(candidates, cex)
+    inbound = F.col("to_cex") & ~F.col("from_cex")
+    outbound = F.col("from_cex") & ~F.col("to_cex")
+    firsts = (flagged.where(inbound | outbound)
+              .groupBy("tx_hash", "trace_address", day_of("block_time").alias("day"),
+                       F.when(inbound, F.lit("in")).otherwise(F.lit("out")).alias("direction"), "value_wei")
+              .agg(F.min("_delivered").alias("first")))
+    per = firsts.groupBy("day", "first").agg(*X._flow_sums())
+    touched = (traces.select(F.to_date("ingested_at").alias("batch"), day_of("block_time").alias("day"))
+               .distinct().join(F.broadcast(pending), "batch", "left_semi"))
+    cum = touched.join(per, (touched["day"] == per["day"]) & (per["first"] <= touched["batch"])) \
+        .select("batch", touched["day"], "_in_hi", "_in_lo", "_out_hi", "_out_lo")
+    sums = cum.groupBy("batch", "day").agg(*[F.sum(c).alias(c) for c in ("_in_hi", "_in_lo", "_out_hi", "_out_lo")])
+    return X._finish_flows(sums, ["batch", "day"])
 
 
 def exchange_flows_merge_upsert(spark: SparkSession, data_dir: str, store: TableStore | None = None,
-                                max_batches: int | None = None) -> DataFrame:
-    """Apply every delivery batch not yet applied, in order; return the table."""
+                                until=None) -> DataFrame:
+    """Apply every delivery batch not yet applied (up to date ``until``); return the table."""
     store = store or TableStore(spark)
     traces = tables.traces(spark, data_dir)
     cex = exchange_set(spark, data_dir)
-    applied = {r["part"] for r in store.committed_partitions(BATCHES).collect()}
-    latest = max((dt.date.fromisoformat(b) for b in applied), default=None)
-    n = 0
-    for batch, days in delivery_batches(traces):
-        if batch.isoformat() in applied:
-            continue
-        if max_batches is not None and n >= max_batches:
-            break
-        upto = max(batch, latest) if latest else batch
-        apply_batch(spark, store, traces, cex, batch, days, upto)
-        latest = upto
-        n += 1
+    applied = store.committed_partitions(BATCHES).select(F.to_date("part").alias("batch"))
+    batches = traces.select(F.to_date("ingested_at").alias("batch")).distinct()
+    if until is not None:
+        batches = batches.where(F.col("batch") <= F.lit(until).cast("date"))
+    pending = batches.join(applied, "batch", "left_anti")
+    pending_list = sorted(r["batch"] for r in pending.collect())
+    if pending_list:
+        attempt = new_run_id()
+        changes = batch_changes(traces, cex, pending)
+        store.write_partitions(CHANGES, changes, "batch", attempt)
+        written = store.spark.read.parquet(f"{store.root}/{CHANGES}/attempt={attempt}")
+        w = Window.partitionBy("day").orderBy(F.col("batch").desc())
+        latest = written.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", "batch")
+        store.write_partitions(TABLE, latest.select(*SCHEMA.fieldNames()), "day", attempt)
+        days = [r["day"].isoformat() for r in latest.select("day").collect()]
+        store.commit_partitions(TABLE, days, attempt)
+        store.commit_partitions(BATCHES, [b.isoformat() for b in pending_list], attempt)
     return store.read_partitions(TABLE, "day", SCHEMA)

@@ -1,0 +1,41 @@
+"""Each trace-, label- and block-based job against an independent DuckDB statement
+of what it returns, on the sf0.01 tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from flowlens.jobs import depositors, flows, labels, network, reference_sql as Q, results, traces
+from tests.helpers import assert_matches_sql, duck
+
+CASES = [
+    ("daily_trailing", lambda s, d: flows.daily_flows_df(s, d), flows.DAILY_EXCHANGE_FLOWS_SQL, 1),
+    ("daily_all", lambda s, d: flows.all_days_flows_df(s, d), Q.DAILY_FLOWS_ALL_DAYS_SQL, 1),
+    ("hourly", flows.exchange_flows_hourly, Q.HOURLY_FLOWS_SQL, 1),
+    ("weekly", flows.exchange_flows_weekly, Q.WEEKLY_FLOWS_SQL, 1),
+    ("transfers", flows.exchange_transfers_job, Q.EXCHANGE_TRANSFERS_OUT_SQL, 2),
+    ("wallet_flows", flows.exchange_wallet_flows_daily, Q.WALLET_FLOWS_SQL, 2),
+    ("internal", flows.exchange_internal_transfers, Q.INTERNAL_TRANSFERS_SQL, 1),
+    ("distinct_depositors", depositors.distinct_depositors_daily, Q.DISTINCT_DEPOSITORS_SQL, 1),
+    ("top_depositors", depositors.top_depositors_daily, Q.TOP_DEPOSITORS_SQL, 2),
+    ("top_withdrawers", depositors.top_withdrawers_daily, Q.TOP_WITHDRAWERS_SQL, 2),
+    ("new_depositors", depositors.new_depositors_daily, Q.NEW_DEPOSITORS_SQL, 1),
+    ("percentiles", depositors.transfer_value_percentiles_daily, Q.TRANSFER_PERCENTILES_SQL, 2),
+    ("trace_quality", traces.trace_quality_daily, Q.TRACE_QUALITY_SQL, 1),
+    ("late_traces", traces.late_trace_report, Q.LATE_TRACES_SQL, 1),
+    ("query_stats", results.query_execution_stats, Q.QUERY_EXECUTION_STATS_SQL, 1),
+    ("noon_block", network.noon_block_asof, Q.NOON_BLOCK_ASOF_SQL, 1),
+    ("labels_match", labels.exchange_labels_match, labels.EXCHANGE_LABELS_MATCH_SQL, 3),
+    ("address_set", labels.exchange_address_set, labels.EXCHANGE_ADDRESS_SET_SQL, 1),
+    ("label_latest", labels.address_label_latest, labels.ADDRESS_LABEL_LATEST_SQL, 1),
+]
+
+
+@pytest.fixture(scope="module")
+def con(sf01):
+    return duck(sf01)
+
+
+@pytest.mark.parametrize("name,job,sql,key_len", CASES, ids=[c[0] for c in CASES])
+def test_job_matches_reference_sql(spark, sf01, con, name, job, sql, key_len):
+    assert_matches_sql(job(spark, sf01), con, sql, key_len)
