@@ -7,18 +7,20 @@ from pyspark.sql import functions as F
 
 from flowlens.jobs import flows as flow_jobs
 from flowlens.sources import tables
-from flowlens.sources.payloads import QUERY_ANSWER, python_repr_to_json
+from flowlens.sources.payloads import QUERY_ANSWER, is_json_object, python_repr_to_json
 from flowlens.sources.store import TableStore
 
 DAY_KEYS = ("day", "date", "block_date")
 
 
 def parse_answers(executions: DataFrame) -> DataFrame:
-    """Parse each body as JSON, or else as a Python dict repr; adds ``answer``."""
+    """Parse each body as JSON when it is well-formed JSON, else as a Python dict
+    repr; adds ``answer``.  (A lenient parse of a repr would return a partial
+    record - ``result`` present, its fields NULL - so the choice is made on
+    strict well-formedness.)"""
     direct = F.from_json("body", QUERY_ANSWER)
     repaired = F.from_json(python_repr_to_json("body"), QUERY_ANSWER)
-    return executions.withColumn(
-        "answer", F.when(direct["result"].isNotNull(), direct).otherwise(repaired))
+    return executions.withColumn("answer", F.when(is_json_object("body"), direct).otherwise(repaired))
 
 
 def normalize_rows(parsed: DataFrame) -> DataFrame:

@@ -11,9 +11,12 @@ from flowlens.sources.payloads import CANDLES
 
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Add ``candles`` (array of candle arrays) and ``good``: http 200 and a body
-    that parses as a JSON array of arrays.  Error objects parse to NULL."""
+    that is one well-formed JSON array of arrays.  Error objects and cut-off
+    text are not good (the strict length check keeps a lenient parse from
+    returning the prefix of a cut-off page)."""
     parsed = F.from_json("body", CANDLES)
-    return pages.withColumn("candles", F.when(F.col("http_status") == 200, parsed)) \
+    ok = (F.col("http_status") == 200) & F.json_array_length("body").isNotNull()
+    return pages.withColumn("candles", F.when(ok, parsed)) \
         .withColumn("good", F.col("candles").isNotNull())
 
 

@@ -10,9 +10,14 @@ from flowlens import schemas
 from flowlens.session import checkpoint_root, prepare
 
 
-def stream_id(name: str, data_dir: str) -> str:
-    """Stable id of one job over one input folder: its checkpoint and sink names."""
-    return f"{name}_{hashlib.sha1(data_dir.rstrip('/').encode()).hexdigest()[:10]}"
+def stream_id(name: str, data_dir: str, sink_root: str) -> str:
+    """Stable id of one job from one input folder into one output root.
+
+    It names both the checkpoint and the sink, so a checkpoint is only ever
+    resumed together with the sink it has been writing.
+    """
+    key = f"{data_dir.rstrip('/')}|{sink_root.rstrip('/')}"
+    return f"{name}_{hashlib.sha1(key.encode()).hexdigest()[:12]}"
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:

@@ -29,7 +29,7 @@ def trace_dedup_stream(spark: SparkSession, data_dir: str, store: TableStore | N
     executors.  The Parquet file sink plus checkpoint make output exactly once.
     """
     store = store or TableStore(spark)
-    job = stream_id("trace_dedup_stream", data_dir)
+    job = stream_id("trace_dedup_stream", data_dir, store.root)
     sink = f"{store.root}/streams/{job}"
     q = (read_stream(spark, data_dir, "traces").dropDuplicates(["tx_hash", "trace_address"])
          .writeStream.format("parquet").option("path", sink)
@@ -49,7 +49,7 @@ def exchange_flows_stream(spark: SparkSession, data_dir: str, store: TableStore
     row per day.
     """
     store = store or TableStore(spark)
-    job = stream_id("exchange_flows_stream", data_dir)
+    job = stream_id("exchange_flows_stream", data_dir, store.root)
     table = f"streams/{job}/flows"
     cex = exchange_set(spark, data_dir)
     t = X.flag_exchange_endpoints(X.counted_candidates(read_stream(spark, data_dir, "traces")), cex)
@@ -79,7 +79,7 @@ def exchange_flows_stream(spark: SparkSession, data_dir: str, store: TableStore
 def block_metrics_stream(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Decode block responses as they land; each block once, rejects to their own sink."""
     store = store or TableStore(spark)
-    job = stream_id("block_metrics_stream", data_dir)
+    job = stream_id("block_metrics_stream", data_dir, store.root)
     decoded = B.decode_responses(read_stream(spark, data_dir, "block_responses"))
     valid = (decoded.where(F.col("reason").isNull())
              .select(F.col("requested_number").alias("number"), *B.METRIC_COLUMNS)
@@ -111,7 +111,7 @@ def candle_close_upsert_stream(spark: SparkSession, data_dir: str, store: TableS
     """
     from pyspark.sql import types as T
     store = store or TableStore(spark)
-    job = stream_id("candle_close_upsert_stream", data_dir)
+    job = stream_id("candle_close_upsert_stream", data_dir, store.root)
     table = f"streams/{job}/closes"
     schema = T.StructType([
         T.StructField("symbol", T.StringType()), T.StructField("day", T.DateType()),
