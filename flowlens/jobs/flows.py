@@ -63,7 +63,7 @@ def exchange_flows_daily(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF
 
     Replaces the fact table ``fact_cex_eth_flows`` and returns it.
     """
-    store = store or TableStore(spark)
+    store = store or TableStore.for_input(spark, data_dir)
     return store.replace("fact_cex_eth_flows", daily_flows_df(spark, data_dir, as_of, days))
 
 

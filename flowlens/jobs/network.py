@@ -49,7 +49,7 @@ def block_metrics_all_df(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 
 def block_metrics_all(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Decode every landed block response; blocks with no valid response go to a rejects table."""
-    store = store or TableStore(spark)
+    store = store or TableStore.for_input(spark, data_dir)
     metrics, rejected = block_metrics_all_df(spark, data_dir)
     store.replace("block_metrics_rejects", rejected)
     return store.replace("block_metrics", metrics)
@@ -97,7 +97,7 @@ def build_network_fact(spark: SparkSession, data_dir: str, calendar: DataFrame,
 def network_sample_daily(spark: SparkSession, data_dir: str, hour: int = DEFAULT_HOUR,
                          store: TableStore | None = None) -> DataFrame:
     """One sampled block per flow day (trailing-window flows), decoded into network metrics."""
-    store = store or TableStore(spark)
+    store = store or TableStore.for_input(spark, data_dir)
     calendar = flow_jobs.daily_flows_df(spark, data_dir).select("day")
     return build_network_fact(spark, data_dir, calendar, store, hour)
 

@@ -39,7 +39,7 @@ def main_price(spark: SparkSession, data_dir: str, symbol: str = MAIN_SYMBOL) ->
 def price_daily(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Daily close, return and volatility per trading pair.  Error pages and
     unparsable bodies go to a rejects table; the main pair replaces fact_eth_price."""
-    store = store or TableStore(spark)
+    store = store or TableStore.for_input(spark, data_dir)
     pages = tables.kline_pages(spark, data_dir)
     store.replace("kline_page_rejects", C.page_rejects(pages))
     all_pairs = store.replace("price_daily", price_series(C.explode_candles(pages)))

@@ -188,3 +188,89 @@ m AS (
 SELECT m.day, make_timestamp(m.anchor_s * 1000000) AS anchor_ts, max(bt.number) AS block_number, m.ts AS block_unix_ts
 FROM m JOIN block_times bt ON bt.unix_ts = m.ts GROUP BY m.day, m.anchor_s, m.ts
 """
+
+# Every delivered trace once, all columns as delivered (copies are identical rows).
+TRACE_DEDUP_SQL = """
+SELECT DISTINCT timezone('UTC', block_time) AS block_time, block_number, tx_hash, tx_index, trace_address,
+       "from", "to", value, call_type, success, tx_success, timezone('UTC', ingested_at) AS ingested_at
+FROM traces
+"""
+
+# Clean typed traces, one row per trace.
+TRACE_INGEST_CLEAN_SQL = """
+SELECT DISTINCT tx_hash, trace_address, block_number, timezone('UTC', block_time) AS block_time,
+       CAST(timezone('UTC', block_time) AS DATE) AS day, lower("from") AS from_address, lower("to") AS to_address,
+       CASE WHEN regexp_full_match(value, '[0-9]{1,38}') THEN CAST(value AS DECIMAL(38,0)) END AS value_wei,
+       coalesce(regexp_full_match(value, '[0-9]{1,38}'), false) AS value_ok, call_type, success, tx_success
+FROM traces
+"""
+
+_TERM_CASE = " ".join(
+    f"WHEN contains(n, '{t}') THEN {i}" for i, t in enumerate(TERMS_REGEX.split("|")))
+_TERM_NAME = " ".join(f"WHEN {i} THEN '{t}'" for i, t in enumerate(TERMS_REGEX.split("|")))
+
+# Brand of each exchange address: first term, in list order, over its matching labels.
+ADDRESS_BRAND_SQL = f"""
+SELECT addr, CASE MIN(o) {_TERM_NAME} END AS exchange FROM (
+  SELECT lower(address) AS addr, CASE {_TERM_CASE} END AS o
+  FROM (SELECT address, {LOWER_NAME} AS n FROM address_labels WHERE address IS NOT NULL))
+WHERE o IS NOT NULL GROUP BY addr
+"""
+
+# Daily flows per exchange brand.
+FLOWS_BY_EXCHANGE_SQL = f"""
+WITH x AS ({EXCHANGE_TRANSFERS_SQL}), b AS ({ADDRESS_BRAND_SQL})
+SELECT day, exchange,
+  COALESCE(CAST(SUM(CASE WHEN direction = 'in' THEN wei END) AS DOUBLE), 0) / 1e18 AS eth_inflow,
+  COALESCE(CAST(SUM(CASE WHEN direction = 'out' THEN wei END) AS DOUBLE), 0) / 1e18 AS eth_outflow,
+  COALESCE(CAST(SUM(CASE WHEN direction = 'in' THEN wei END) AS DOUBLE), 0) / 1e18
+  - COALESCE(CAST(SUM(CASE WHEN direction = 'out' THEN wei END) AS DOUBLE), 0) / 1e18 AS netflow_eth
+FROM x JOIN b ON x.exchange_address = b.addr GROUP BY 1, 2
+"""
+
+# Each brand's share of the day's inflow and outflow.
+EXCHANGE_SHARE_SQL = f"""
+WITH f AS ({FLOWS_BY_EXCHANGE_SQL})
+SELECT day, exchange,
+  eth_inflow / NULLIF(SUM(eth_inflow) OVER (PARTITION BY day), 0) AS inflow_share,
+  eth_outflow / NULLIF(SUM(eth_outflow) OVER (PARTITION BY day), 0) AS outflow_share
+FROM f
+"""
+
+# Running total of daily netflow.
+RESERVE_CUMULATIVE_SQL = f"""
+WITH f AS ({DAILY_FLOWS_ALL_DAYS_SQL})
+SELECT day, netflow_eth, SUM(netflow_eth) OVER (ORDER BY day ROWS UNBOUNDED PRECEDING) AS cumulative_netflow_eth
+FROM f
+"""
+
+# 7- and 30-calendar-day rolling netflow sums.
+ROLLING_SUMS_SQL = f"""
+WITH f AS ({DAILY_FLOWS_ALL_DAYS_SQL})
+SELECT day,
+  SUM(netflow_eth) OVER (ORDER BY day RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW) AS netflow_7d,
+  SUM(netflow_eth) OVER (ORDER BY day RANGE BETWEEN INTERVAL 29 DAY PRECEDING AND CURRENT ROW) AS netflow_30d
+FROM f
+"""
+
+# z-score of netflow against the 30 rows before each day.
+ZSCORE_SQL = f"""
+WITH f AS ({DAILY_FLOWS_ALL_DAYS_SQL}),
+w AS (SELECT day, netflow_eth,
+        AVG(netflow_eth) OVER p AS m, STDDEV_SAMP(netflow_eth) OVER p AS s, COUNT(netflow_eth) OVER p AS c
+      FROM f WINDOW p AS (ORDER BY day ROWS BETWEEN 30 PRECEDING AND 1 PRECEDING))
+SELECT day, netflow_eth, CASE WHEN c = 30 AND s > 0 THEN (netflow_eth - m) / s END AS zscore,
+       coalesce(abs(CASE WHEN c = 30 AND s > 0 THEN (netflow_eth - m) / s END) > 3, false) AS anomaly
+FROM w
+"""
+
+# AR(1) fit of daily netflow with the one-step forecast.
+AR1_SQL = f"""
+WITH f AS ({DAILY_FLOWS_ALL_DAYS_SQL}),
+p AS (SELECT day, netflow_eth AS y, LAG(netflow_eth) OVER (ORDER BY day) AS x FROM f),
+fit AS (SELECT regr_count(y, x) AS n, regr_slope(y, x) AS phi, regr_intercept(y, x) AS c, regr_sxx(y, x) AS sxx FROM p)
+SELECT n AS n_pairs,
+  CASE WHEN n >= 3 AND sxx > 0 THEN phi END AS phi, CASE WHEN n >= 3 AND sxx > 0 THEN c END AS c,
+  CASE WHEN n >= 3 AND sxx > 0 THEN c + phi * (SELECT netflow_eth FROM f ORDER BY day DESC LIMIT 1) END AS forecast
+FROM fit
+"""

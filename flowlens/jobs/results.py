@@ -50,7 +50,7 @@ def flow_results_df(spark: SparkSession, data_dir: str) -> DataFrame:
 def flow_results_ingest(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Normalize landed answers into daily flow rows; archive raw bodies and list
     executions whose answer has no result.rows as rejects."""
-    store = store or TableStore(spark)
+    store = store or TableStore.for_input(spark, data_dir)
     ex = tables.query_executions(spark, data_dir)
     store.replace("query_results_raw", ex.select("execution_id", "query_id", "state", "submitted_at", "body"))
     parsed = parse_answers(ex)

@@ -36,7 +36,7 @@ def clean_with_raw_value(traces: DataFrame, files_per_day: int = 8) -> DataFrame
 def trace_ingest_clean(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Clean, typed, deduplicated traces written partitioned by day; traces with a
     bad value also go to a quarantine table with their raw text."""
-    store = store or TableStore(spark)
+    store = store or TableStore.for_input(spark, data_dir)
     clean = clean_with_raw_value(tables.traces(spark, data_dir))
     store.replace("traces_quarantine",
                   clean.where(~F.col("value_ok")).select("tx_hash", "trace_address", "day", "raw_value"))

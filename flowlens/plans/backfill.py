@@ -55,7 +55,7 @@ def exchange_flows_backfill(spark: SparkSession, data_dir: str, batch_days: int
 
     ``max_batches`` stops after that many batches (to resume later).
     """
-    store = store or TableStore(spark)
+    store = store or TableStore.for_input(spark, data_dir)
     traces = tables.traces(spark, data_dir)
     cex = exchange_set(spark, data_dir)
     finished = {r["part"] for r in store.committed_partitions(TABLE).collect()}

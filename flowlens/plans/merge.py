@@ -61,7 +61,7 @@ def batch_changes(traces: DataFrame, cex: DataFrame, pending: DataFrame) -> Data
 def exchange_flows_merge_upsert(spark: SparkSession, data_dir: str, store: TableStore | None = None,
                                 until=None) -> DataFrame:
     """Apply every delivery batch not yet applied (up to date ``until``); return the table."""
-    store = store or TableStore(spark)
+    store = store or TableStore.for_input(spark, data_dir)
     traces = tables.traces(spark, data_dir)
     cex = exchange_set(spark, data_dir)
     applied = store.committed_partitions(BATCHES).select(F.to_date("part").alias("batch"))

@@ -107,11 +107,11 @@ def build_analysis(spark: SparkSession, data_dir: str, store: TableStore, flows:
 
 
 def liquidity_view_build(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
-    return build_view(spark, data_dir, store or TableStore(spark))
+    return build_view(spark, data_dir, store or TableStore.for_input(spark, data_dir))
 
 
 def liquidity_features(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
-    return build_analysis(spark, data_dir, store or TableStore(spark))
+    return build_analysis(spark, data_dir, store or TableStore.for_input(spark, data_dir))
 
 
 def liquidity_full_build(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
@@ -122,13 +122,13 @@ def liquidity_full_build(spark: SparkSession, data_dir: str, store: TableStore |
     publishes complete new ones.
     """
     validate_inputs(spark, data_dir)
-    return build_analysis(spark, data_dir, store or TableStore(spark))
+    return build_analysis(spark, data_dir, store or TableStore.for_input(spark, data_dir))
 
 
 def liquidity_features_history(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """The analysis table over every flow day of the input, partitioned by month."""
     from flowlens.plans import backfill
-    store = store or TableStore(spark)
+    store = store or TableStore.for_input(spark, data_dir)
     flows = backfill.exchange_flows_backfill(spark, data_dir, store=store)
     return build_analysis(spark, data_dir, store, flows=flows, suffix="_history", export_csv=False,
                           partition_by_month=True)

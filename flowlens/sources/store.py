@@ -15,6 +15,7 @@ of each partition value.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,6 +53,17 @@ class TableStore:
         self.spark = prepare(spark)
         self.root = (root or warehouse_root(spark)).rstrip("/")
 
+    @classmethod
+    def for_input(cls, spark: SparkSession, data_dir: str) -> "TableStore":
+        """The default store of jobs over one input folder.
+
+        Outputs of different inputs live under different roots (named by a hash
+        of the input path), so incremental state - finished backfill days,
+        applied merge batches - never mixes inputs.
+        """
+        key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+        return cls(spark, f"{warehouse_root(spark)}/input={key}")
+
     # -- whole-table replacement -------------------------------------------------
     def path(self, name: str, version: str) -> str:
         return f"{self.root}/{name}/v={version}"

@@ -28,7 +28,7 @@ def trace_dedup_stream(spark: SparkSession, data_dir: str, store: TableStore | N
     cluster it belongs in the RocksDB state store, partitioned by key over the
     executors.  The Parquet file sink plus checkpoint make output exactly once.
     """
-    store = store or TableStore(spark)
+    store = store or TableStore.for_input(spark, data_dir)
     job = stream_id("trace_dedup_stream", data_dir, store.root)
     sink = f"{store.root}/streams/{job}"
     q = (read_stream(spark, data_dir, "traces").dropDuplicates(["tx_hash", "trace_address"])
@@ -48,7 +48,7 @@ def exchange_flows_stream(spark: SparkSession, data_dir: str, store: TableStore
     the flows table.  No watermark drops a late row: the per-day state is one
     row per day.
     """
-    store = store or TableStore(spark)
+    store = store or TableStore.for_input(spark, data_dir)
     job = stream_id("exchange_flows_stream", data_dir, store.root)
     table = f"streams/{job}/flows"
     cex = exchange_set(spark, data_dir)
@@ -78,7 +78,7 @@ def exchange_flows_stream(spark: SparkSession, data_dir: str, store: TableStore
 
 def block_metrics_stream(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Decode block responses as they land; each block once, rejects to their own sink."""
-    store = store or TableStore(spark)
+    store = store or TableStore.for_input(spark, data_dir)
     job = stream_id("block_metrics_stream", data_dir, store.root)
     decoded = B.decode_responses(read_stream(spark, data_dir, "block_responses"))
     valid = (decoded.where(F.col("reason").isNull())
@@ -110,7 +110,7 @@ def candle_close_upsert_stream(spark: SparkSession, data_dir: str, store: TableS
     new committed partition; error pages go to a rejects folder.
     """
     from pyspark.sql import types as T
-    store = store or TableStore(spark)
+    store = store or TableStore.for_input(spark, data_dir)
     job = stream_id("candle_close_upsert_stream", data_dir, store.root)
     table = f"streams/{job}/closes"
     schema = T.StructType([
