@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from flowlens.functions.columns import eth_from_parts, hour_of, week_start, wei_high, wei_low
 from flowlens.jobs.common import exchange_set, transfers
 from flowlens.operators import labels as L
+from flowlens.operators.joins import broadcast_if_small
 from flowlens.operators import transfers as X
 from flowlens.sources import tables
 from flowlens.sources.store import TableStore
@@ -98,7 +99,8 @@ def exchange_flows_by_exchange_daily(spark: SparkSession, data_dir: str) -> Data
     """Daily flows per exchange brand (brand of the exchange-side address)."""
     brands = L.address_exchange(tables.address_labels(spark, data_dir))
     t = transfers(spark, data_dir)
-    t = t.join(F.broadcast(brands.withColumnRenamed("address", "exchange_address")), "exchange_address")
+    side, _ = broadcast_if_small(brands.withColumnRenamed("address", "exchange_address"))
+    t = t.join(side, "exchange_address")
     return X.flows_by(t, "day", "exchange")
 
 

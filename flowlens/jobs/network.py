@@ -85,10 +85,12 @@ def build_network_fact(spark: SparkSession, data_dir: str, calendar: DataFrame,
                        hour: int = DEFAULT_HOUR, table: str = "fact_eth_network_sample") -> DataFrame:
     if calendar.isEmpty():
         raise RuntimeError("the flow calendar is empty: no day to sample")
-    good, bad = network_sample(calendar, tables.block_times(spark, data_dir),
-                               tables.block_responses(spark, data_dir), hour)
-    store.replace(table + "_rejects", bad)
+    block_times = tables.block_times(spark, data_dir)
+    good, _ = network_sample(calendar, block_times, tables.block_responses(spark, data_dir), hour)
     out = store.replace(table, good)
+    # rejected days: sampled days missing from the written rows, so nothing is decoded twice
+    sample = sample_blocks(calendar, block_times, hour)
+    store.replace(table + "_rejects", sample.join(out.select("day"), "day", "left_anti").select("day", "block_number"))
     if out.isEmpty():
         raise RuntimeError("no sampled day has a decodable block")
     return out

@@ -10,6 +10,7 @@ from flowlens.jobs.common import exchange_set
 from flowlens.operators import labels as L
 from flowlens.operators import transfers as X
 from flowlens.operators.graph import connected_components
+from flowlens.operators.joins import broadcast_if_small
 from flowlens.sources import tables
 
 
@@ -36,7 +37,7 @@ def deposit_address_clustering(spark: SparkSession, data_dir: str, min_share: fl
     """
     labels = tables.address_labels(spark, data_dir)
     cex = exchange_set(spark, data_dir)
-    brands = F.broadcast(L.address_exchange(labels))
+    brands, _ = broadcast_if_small(L.address_exchange(labels))
     traces = tables.traces(spark, data_dir)
     counted = X.flag_exchange_endpoints(X.counted_candidates(traces), cex).distinct()
     sent = counted.where(~F.col("from_cex"))
@@ -68,3 +69,12 @@ def grown_exchange_set(spark: SparkSession, data_dir: str) -> DataFrame:
     found = deposit_address_clustering(spark, data_dir).select("address", "exchange").withColumn(
         "origin", F.lit("deposit"))
     return labelled.unionByName(found)
+
+
+def grown_exchange_flows_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily flows with the grown exchange set: labelled wallets plus discovered
+    deposit addresses.  A user's payment into a deposit address now counts as
+    inflow, and the deposit address's forward to the hot wallet becomes an
+    internal transfer, so the day's inflow is measured where users pay in."""
+    grown = grown_exchange_set(spark, data_dir).select("address").distinct().cache()
+    return X.daily_flows(tables.traces(spark, data_dir), grown)
