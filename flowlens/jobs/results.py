@@ -31,7 +31,10 @@ def normalize_rows(parsed: DataFrame) -> DataFrame:
     rows = parsed.where(F.col("answer.result.rows").isNotNull()).select(
         "execution_id", in_name.alias("_in"), out_name.alias("_out"),
         F.posexplode("answer.result.rows").alias("row_no", "m"))
-    day_text = F.coalesce(*[F.when(F.map_contains_key("m", k), F.col("m")[k]) for k in DAY_KEYS])
+    # the first key present decides, even when its value is null
+    day_text = F.when(F.map_contains_key("m", DAY_KEYS[0]), F.col("m")[DAY_KEYS[0]])
+    for k in DAY_KEYS[1:]:
+        day_text = day_text.when(F.map_contains_key("m", k), F.col("m")[k])
     inflow = F.col("m")["eth_inflow"].try_cast("double")
     outflow = F.col("m")["eth_outflow"].try_cast("double")
     net = F.try_element_at("m", F.col("_in")).try_cast("double") - F.try_element_at("m", F.col("_out")).try_cast("double")

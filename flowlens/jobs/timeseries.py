@@ -61,12 +61,10 @@ def rolling_netflow_return_correlation(spark: SparkSession, data_dir: str, w: in
     x = F.when(both, F.col("netflow_eth"))
     y = F.when(both, F.col("daily_return"))
     n = F.count(x).over(win)
-    sx, sy = F.sum(x).over(win), F.sum(y).over(win)
-    sxx, syy, sxy = F.sum(x * x).over(win), F.sum(y * y).over(win), F.sum(x * y).over(win)
-    cov = sxy - sx * sy / n
-    vx, vy = sxx - sx * sx / n, syy - sy * sy / n
-    corr = F.when((F.count(F.lit(1)).over(win) == w) & (n >= 3) & (vx > 0) & (vy > 0),
-                  F.least(F.lit(1.0), F.greatest(F.lit(-1.0), cov / F.sqrt(vx * vy))))
+    # population moments by Welford updates: exactly 0 spread for a constant side
+    sx, sy = F.stddev_pop(x).over(win), F.stddev_pop(y).over(win)
+    corr = F.when((F.count(F.lit(1)).over(win) == w) & (n >= 3) & (sx > 0) & (sy > 0),
+                  F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.covar_pop(x, y).over(win) / (sx * sy))))
     return j.select("day", corr.alias("corr"), n.cast("int").alias("n_pairs"))
 
 

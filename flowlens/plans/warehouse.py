@@ -102,7 +102,8 @@ def build_analysis(spark: SparkSession, data_dir: str, store: TableStore, flows:
     else:
         out = store.replace("liquidity_analysis" + suffix, features)
     if export_csv:
-        store.write_csv("cex_eth_liquidity_full" + suffix, out.orderBy("day"))
+        # one row per day, bounded by the calendar: exported as a single ordered file
+        store.write_csv("cex_eth_liquidity_full" + suffix, out.coalesce(1).sortWithinPartitions("day"))
     return out
 
 

@@ -143,3 +143,16 @@ def test_remote_vs_local_reconciliation_covers_both_sides(spark, sf01):
 @pytest.mark.parametrize("name", ["candles_from_pages", "kline_page_audit", "price_gap_report"])
 def test_price_reports_run(spark, sf01, name):
     assert getattr(prices, name)(spark, sf01).count() > 0
+
+
+def test_first_present_day_key_decides_even_when_null(spark):
+    # made-up answer rows: 'day' present but null, 'date' present with a value
+    t = dt.datetime(2025, 1, 1, tzinfo=UTC)
+    payload = {"result": {"rows": [{"day": None, "date": "2025-01-05", "eth_inflow": 1, "eth_outflow": 2},
+                                   {"date": "2025-01-06T00:00:00Z", "eth_inflow": "x"}],
+                          "metadata": {"column_names": ["day", "eth_inflow", "eth_outflow"]}}}
+    ex = spark.createDataFrame([("a", 1, "QUERY_STATE_COMPLETED", t, t, t, json.dumps(payload))],
+                               schemas.QUERY_EXECUTIONS)
+    got = [(r["day"], r["eth_inflow"], r["netflow_eth"])
+           for r in results.normalize_rows(results.parse_answers(ex)).orderBy("row_no").collect()]
+    assert got == [(None, 1.0, -1.0), (dt.date(2025, 1, 6), None, None)]
