@@ -9,6 +9,14 @@ from flowlens.functions.columns import nan_to_null
 from flowlens.sources.payloads import CANDLES
 
 
+def union_pages(*pages: DataFrame) -> DataFrame:
+    """Append landed page tables by column name, keeping repeated pages."""
+    out = pages[0]
+    for p in pages[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Add ``candles`` (array of candle arrays) and ``good``: http 200 and a body
     that is one well-formed JSON array of arrays.  Error objects and cut-off

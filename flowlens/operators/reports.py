@@ -31,9 +31,33 @@ def nan_as_null(df: DataFrame) -> DataFrame:
 
 
 def present(df: DataFrame, names) -> list[str]:
+    """The names of ``names`` that ``df`` has, in order; reports skip absent columns."""
     return [c for c in names if c in df.columns]
 
 
+def coerce_numeric(df: DataFrame, names=NUMERIC_METRICS) -> DataFrame:
+    """Make the named metric columns numeric where present: text and other
+    non-numeric values become double (junk becomes NULL), NaN becomes NULL;
+    integer and double columns keep their type."""
+    out = []
+    for f in df.schema.fields:
+        c = F.col(f.name)
+        if f.name in names and f.dataType.typeName() not in ("long", "integer", "short", "byte"):
+            c = nan_to_null(c.try_cast("double"))
+        out.append(c.alias(f.name))
+    return df.select(*out)
+
+
+def valid_days(df: DataFrame, column: str = "day") -> DataFrame:
+    """Parse ``column`` leniently to a date and drop rows where that fails."""
+    return df.withColumn(column, F.col(column).try_cast("date")).where(F.col(column).isNotNull())
+
+
+def preview(df: DataFrame, n: int = 5) -> DataFrame:
+    """The first ``n`` days."""
+    return df.orderBy(F.col("day").asc_nulls_last()).limit(n)
+
+
 def healthcheck(view: DataFrame) -> DataFrame:
     require_rows(view, "the liquidity view")
     v = nan_as_null(view)

@@ -53,6 +53,16 @@ def validate_inputs(spark: SparkSession, data_dir: str) -> None:
         tables.read_raw(spark, data_dir, name)
 
 
+def load_view(spark: SparkSession, name: str = VIEW_NAME) -> DataFrame:
+    """Read a published view for analysis: fail if empty, make metrics numeric.
+
+    Row order is not a property of a DataFrame; consumers order by day where
+    order matters (windows, exports).
+    """
+    from flowlens.operators.reports import coerce_numeric
+    return coerce_numeric(tables.require_rows(spark.table(name), f"view {name}"))
+
+
 def view_from_facts(flows: DataFrame, network: DataFrame, price: DataFrame) -> DataFrame:
     """The 11-column view as a DataFrame over three daily fact DataFrames."""
     n = network.select("day", "sample_block_number", "block_tx_count", "block_gas_used_ratio",
