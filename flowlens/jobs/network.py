@@ -11,6 +11,7 @@ from flowlens.jobs import flows as flow_jobs
 from flowlens.operators import asof, blocks
 from flowlens.operators import series as S
 from flowlens.sources import tables
+from flowlens.session import checkpoint_root
 from flowlens.sources.store import TableStore
 
 DEFAULT_HOUR = 12
@@ -67,11 +68,14 @@ def network_sample(calendar: DataFrame, block_times: DataFrame, responses: DataF
     Only the responses of sampled blocks are decoded: the sample has one
     number per day, so it is broadcast into a semi join before any JSON parse.
     """
-    sample = sample_blocks(calendar, block_times, hour)
+    checkpoint_root(calendar.sparkSession)
+    # One row per day, read twice (the response filter and the final join):
+    # checkpointed so the calendar - and the flows behind it - run once.
+    sample = sample_blocks(calendar, block_times, hour).checkpoint()
     wanted = F.broadcast(sample.select(F.col("block_number").alias("requested_number")))
     decoded = blocks.decode_responses(responses.join(wanted, "requested_number", "left_semi"))
     metrics = blocks.valid_block_metrics(decoded)
-    joined = sample.join(metrics, sample["block_number"] == metrics["number"], "left")
+    joined = sample.join(metrics, sample["block_number"] == metrics["number"], "left").checkpoint()
     good = joined.where(F.col("number").isNotNull()).select(
         "day", F.col("block_number").alias("sample_block_number"),
         F.col("tx_count").alias("block_tx_count"), F.col("gas_used").alias("block_gas_used"),
@@ -85,12 +89,10 @@ def build_network_fact(spark: SparkSession, data_dir: str, calendar: DataFrame,
                        hour: int = DEFAULT_HOUR, table: str = "fact_eth_network_sample") -> DataFrame:
     if calendar.isEmpty():
         raise RuntimeError("the flow calendar is empty: no day to sample")
-    block_times = tables.block_times(spark, data_dir)
-    good, _ = network_sample(calendar, block_times, tables.block_responses(spark, data_dir), hour)
+    good, bad = network_sample(calendar, tables.block_times(spark, data_dir),
+                               tables.block_responses(spark, data_dir), hour)
     out = store.replace(table, good)
-    # rejected days: sampled days missing from the written rows, so nothing is decoded twice
-    sample = sample_blocks(calendar, block_times, hour)
-    store.replace(table + "_rejects", sample.join(out.select("day"), "day", "left_anti").select("day", "block_number"))
+    store.replace(table + "_rejects", bad)
     if out.isEmpty():
         raise RuntimeError("no sampled day has a decodable block")
     return out

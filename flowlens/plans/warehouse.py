@@ -26,6 +26,7 @@ from flowlens.jobs import prices as price_jobs
 from flowlens.operators import candles as C
 from flowlens.operators import series as S
 from flowlens.sources import tables
+from flowlens.session import checkpoint_root
 from flowlens.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -148,10 +149,11 @@ def liquidity_features_history(spark: SparkSession, data_dir: str, store: TableS
 def view_df(spark: SparkSession, data_dir: str, flows: DataFrame | None = None) -> DataFrame:
     """The view as one lazy plan, writing nothing.
 
-    The flow aggregate feeds both the view rows and the sampling calendar;
-    within one plan Spark computes it once and reuses its shuffle output.
+    The daily flows feed both the view rows and the sampling calendar, so
+    they are checkpointed (one row per day) and the traces are scanned once.
     """
-    f = flows if flows is not None else flow_jobs.daily_flows_df(spark, data_dir)
+    checkpoint_root(spark)
+    f = (flows if flows is not None else flow_jobs.daily_flows_df(spark, data_dir)).checkpoint()
     price = price_jobs.main_price(spark, data_dir)
     network, _ = net_jobs.network_sample(f.select("day"), tables.block_times(spark, data_dir),
                                          tables.block_responses(spark, data_dir))
