@@ -11,6 +11,7 @@ from flowlens.operators import labels as L
 from flowlens.operators import transfers as X
 from flowlens.operators.graph import connected_components
 from flowlens.operators.joins import broadcast_if_small
+from flowlens.session import checkpoint_root
 from flowlens.sources import tables
 
 
@@ -32,33 +33,33 @@ def deposit_address_clustering(spark: SparkSession, data_dir: str, min_share: fl
     users whose deposits it collects.  Each is attributed to that brand; with
     the labelled wallets they form the grown exchange set (``grown_exchange_set``).
 
-    Every step is a grouped aggregate over counted transfers; hot addresses
-    are collapsed by partial aggregation before any shuffle.
+    The traces are read once: counted transfers are reduced to an edge list,
+    one row per (sender, receiver) pair with exact sums and counts (partial
+    aggregation first, so a hot wallet costs nothing), checkpointed, and the
+    three tests read that edge list.
     """
+    checkpoint_root(spark)
     labels = tables.address_labels(spark, data_dir)
     cex = exchange_set(spark, data_dir)
+    counted = X.flag_exchange_endpoints(X.counted_candidates(tables.traces(spark, data_dir)), cex).distinct()
+    edges = (counted.groupBy("from_address", "to_address", "from_cex", "to_cex")
+             .agg(F.count(F.lit(1)).alias("n"), F.sum(wei_high("value_wei")).alias("_h"),
+                  F.sum(wei_low("value_wei")).alias("_l"))
+             .where(~F.col("from_cex")).checkpoint())
     brands, _ = broadcast_if_small(L.address_exchange(labels))
-    traces = tables.traces(spark, data_dir)
-    counted = X.flag_exchange_endpoints(X.counted_candidates(traces), cex).distinct()
-    sent = counted.where(~F.col("from_cex"))
-    forwards = (sent.where(F.col("to_cex")).join(brands, sent["to_address"] == brands["address"])
+    forwards = (edges.where(F.col("to_cex")).join(brands, edges["to_address"] == brands["address"])
                 .groupBy("from_address").agg(
                     F.countDistinct("exchange").alias("n_brands"), F.min("exchange").alias("exchange"),
-                    F.count(F.lit(1)).alias("n_forwards"),
-                    F.sum(wei_high("value_wei")).alias("_fh"), F.sum(wei_low("value_wei")).alias("_fl")))
+                    F.sum("n").alias("n_forwards"), F.sum("_h").alias("_fh"), F.sum("_l").alias("_fl")))
     forwards = forwards.where((F.col("n_brands") == 1) & (F.col("n_forwards") >= min_forwards))
-    out_total = (sent.join(forwards.select("from_address"), "from_address", "left_semi")
-                 .groupBy("from_address").agg(F.sum(wei_high("value_wei")).alias("_th"),
-                                              F.sum(wei_low("value_wei")).alias("_tl")))
-    sources = (counted.where(~F.col("from_cex") & ~F.col("to_cex"))
-               .select(F.col("to_address").alias("from_address"), F.col("from_address").alias("_src"))
-               .join(forwards.select("from_address"), "from_address", "left_semi")
-               .distinct().groupBy("from_address").agg(F.count(F.lit(1)).alias("n_sources")))
+    out_total = edges.groupBy("from_address").agg(F.sum("_h").alias("_th"), F.sum("_l").alias("_tl"))
+    sources = (edges.where(~F.col("to_cex"))
+               .groupBy(F.col("to_address").alias("from_address")).agg(F.count(F.lit(1)).alias("n_sources")))
     j = forwards.join(out_total, "from_address").join(sources, "from_address")
     fwd_eth = eth_from_parts("_fh", "_fl")
     tot_eth = eth_from_parts("_th", "_tl")
     share = F.try_divide(fwd_eth, tot_eth)
-    return (j.select(F.col("from_address").alias("address"), "exchange", "n_forwards",
+    return (j.select(F.col("from_address").alias("address"), "exchange", F.col("n_forwards").cast("bigint").alias("n_forwards"),
                      fwd_eth.alias("eth_forwarded"), share.alias("forward_share"), "n_sources")
             .where((F.col("forward_share") >= min_share) & (F.col("n_sources") >= min_sources)))
 

@@ -38,7 +38,10 @@ def flag_members(big: DataFrame, big_key: str, members: DataFrame, member_key: s
         out = big.join(side, big[big_key] == side["_member_key"], "left")
     else:
         salted = side.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
-        probe = big.withColumn("_salt", (F.rand() * salt_buckets).cast("int"))
+        # a hash of the whole row: deterministic, so a recomputed task after a
+        # lost executor routes every row exactly as before
+        probe = big.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]),
+                                               F.lit(salt_buckets)).cast("int"))
         out = probe.join(
             salted,
             (probe[big_key] == salted["_member_key"]) & (probe["_salt"] == salted["_salt"]),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowlens import schemas
 from flowlens.functions.columns import day_of
 from flowlens.jobs.common import exchange_set
 from flowlens.operators import blocks as B
@@ -36,7 +37,7 @@ def trace_dedup_stream(spark: SparkSession, data_dir: str, store: TableStore | N
          .option("checkpointLocation", checkpoint_for(spark, job))
          .trigger(availableNow=True).start())
     run_available(q)
-    return spark.read.schema(tables.read_raw(spark, data_dir, "traces").schema).parquet(sink).select(*TRACE_COLUMNS)
+    return spark.read.schema(schemas.TRACES).parquet(sink).select(*TRACE_COLUMNS)
 
 
 def exchange_flows_stream(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:

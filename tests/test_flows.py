@@ -130,3 +130,21 @@ def test_flow_plan_is_one_scan_with_broadcast_joins_and_no_python(spark, sf01):
     assert "BroadcastHashJoin" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "GreaterThanOrEqual(block_time" in plan
+
+
+def test_salted_fallback_join_flags_like_the_broadcast(spark, sf01):
+    from flowlens.jobs.common import exchange_set
+    from flowlens.operators.joins import flag_members
+    from flowlens.sources import tables
+    cand = X.counted_candidates(tables.traces(spark, sf01))
+    cex = exchange_set(spark, sf01)
+    fast = flag_members(cand, "to_address", cex, "address", "f").collect()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        salted = flag_members(cand, "to_address", cex, "address", "f", salt_buckets=7, max_rows=0)
+        plan = salted._jdf.queryExecution().executedPlan().toString()
+        rows = salted.collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" not in plan
+    assert sorted(fast) == sorted(rows)

@@ -85,3 +85,31 @@ def test_streams_equal_their_batch_jobs_and_resume(spark, sf01, tmp_path):
     assert _same(m, network.block_metrics_all_df(spark, sf01)[0])
     c = streams.candle_close_upsert_stream(spark, sf01, store=s)
     assert _same(c, prices.price_daily_df(spark, sf01).select("symbol", "day", "price_usd"))
+
+
+def test_streams_resume_from_checkpoint_as_files_land(spark, sf01, tmp_path):
+    """Traces land in two files (split by delivery date, repeats straddling the
+    split); each run drains what has landed and resumes from its checkpoint."""
+    import pyarrow as pa
+    import pyarrow.compute as pc
+    import pyarrow.parquet as pq
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for name in ("address_labels", "block_times"):
+        pq.write_table(pq.read_table(f"{sf01}/{name}.parquet"), landing / f"{name}.parquet")
+    traces = pq.read_table(f"{sf01}/traces.parquet")
+    ingested = traces.column("ingested_at").to_pylist()
+    median = sorted(ingested)[len(ingested) // 2]
+    at = pa.scalar(median, type=traces.schema.field("ingested_at").type)
+    first = traces.filter(pc.less(traces.column("ingested_at"), at))
+    rest = traces.filter(pc.greater_equal(traces.column("ingested_at"), at))
+    s = TableStore(spark, str(tmp_path / "out"))
+    pq.write_table(first, landing / "traces-0001.parquet")
+    part = streams.exchange_flows_stream(spark, str(landing), store=s)
+    dedup_part = streams.trace_dedup_stream(spark, str(landing), store=s).count()
+    assert part.count() > 0
+    pq.write_table(rest, landing / "traces-0002.parquet")
+    full = streams.exchange_flows_stream(spark, str(landing), store=s)
+    assert _same(full, flows.all_days_flows_df(spark, sf01))
+    dedup = streams.trace_dedup_stream(spark, str(landing), store=s)
+    assert dedup.count() == dedup.select("tx_hash", "trace_address").distinct().count() > dedup_part
