@@ -83,7 +83,7 @@ def exchange_flows_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly (Monday start) exchange flows with the number of active days."""
     t = transfers(spark, data_dir).withColumn("week_start", week_start("day"))
     grouped = t.groupBy("week_start").agg(
-        *X._flow_sums(), F.countDistinct("day").cast("int").alias("n_days"))
+        *X.flow_sum_columns(), F.countDistinct("day").cast("int").alias("n_days"))
     return _weekly(grouped)
 
 
@@ -130,8 +130,8 @@ def exchange_wallet_flows_daily(spark: SparkSession, data_dir: str) -> DataFrame
     """Daily flows per exchange wallet.  The hot wallet is one of the group keys,
     but partial aggregation collapses its rows map-side before the shuffle."""
     t = transfers(spark, data_dir)
-    grouped = t.groupBy("day", "exchange_address").agg(*X._flow_sums(), F.count(F.lit(1)).alias("n_transfers"))
-    flows = X._finish_flows(grouped, ["day", "exchange_address", "n_transfers"])
+    grouped = t.groupBy("day", "exchange_address").agg(*X.flow_sum_columns(), F.count(F.lit(1)).alias("n_transfers"))
+    flows = X.finish_flows(grouped, ["day", "exchange_address", "n_transfers"])
     return flows.select("day", "exchange_address", "eth_inflow", "eth_outflow", "netflow_eth", "n_transfers")
 
 

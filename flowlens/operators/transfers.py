@@ -114,7 +114,8 @@ def internal_transfers(traces: DataFrame, exchange_set: DataFrame) -> DataFrame:
     )
 
 
-def _flow_sums(direction_col: str = "direction"):
+def flow_sum_columns(direction_col: str = "direction"):
+    """Exact inflow/outflow sums as whole-ether and remainder parts (aggregate columns)."""
     d = F.col(direction_col)
     hi, lo = wei_high("value_wei"), wei_low("value_wei")
     return [
@@ -123,7 +124,8 @@ def _flow_sums(direction_col: str = "direction"):
     ]
 
 
-def _finish_flows(df: DataFrame, keys) -> DataFrame:
+def finish_flows(df: DataFrame, keys) -> DataFrame:
+    """Turn summed parts into eth_inflow, eth_outflow (0 for an empty side) and netflow_eth."""
     zero = F.lit(0).cast("decimal(38,0)")
     inflow = eth_from_parts(F.coalesce("_in_hi", zero), F.coalesce("_in_lo", zero))
     outflow = eth_from_parts(F.coalesce("_out_hi", zero), F.coalesce("_out_lo", zero))
@@ -138,8 +140,8 @@ def flows_by(transfers: DataFrame, *keys) -> DataFrame:
     (day, exchange)).  Needs ``value_wei``; sums are exact before the final
     conversion to double.  A key appears when it has at least one transfer,
     even of zero value."""
-    grouped = transfers.groupBy(*keys).agg(*_flow_sums())
-    return _finish_flows(grouped, keys)
+    grouped = transfers.groupBy(*keys).agg(*flow_sum_columns())
+    return finish_flows(grouped, keys)
 
 
 def daily_flows(traces: DataFrame, exchange_set: DataFrame, start=None, end=None) -> DataFrame:

@@ -49,13 +49,13 @@ def batch_changes(traces: DataFrame, cex: DataFrame, pending: DataFrame) -> Data
               .groupBy("tx_hash", "trace_address", day_of("block_time").alias("day"),
                        F.when(inbound, F.lit("in")).otherwise(F.lit("out")).alias("direction"), "value_wei")
               .agg(F.min("_delivered").alias("first")))
-    per = firsts.groupBy("day", "first").agg(*X._flow_sums())
+    per = firsts.groupBy("day", "first").agg(*X.flow_sum_columns())
     touched = (traces.select(F.to_date("ingested_at").alias("batch"), day_of("block_time").alias("day"))
                .distinct().join(F.broadcast(pending), "batch", "left_semi"))
     cum = touched.join(per, (touched["day"] == per["day"]) & (per["first"] <= touched["batch"])) \
         .select("batch", touched["day"], "_in_hi", "_in_lo", "_out_hi", "_out_lo")
     sums = cum.groupBy("batch", "day").agg(*[F.sum(c).alias(c) for c in ("_in_hi", "_in_lo", "_out_hi", "_out_lo")])
-    return X._finish_flows(sums, ["batch", "day"])
+    return X.finish_flows(sums, ["batch", "day"])
 
 
 def exchange_flows_merge_upsert(spark: SparkSession, data_dir: str, store: TableStore | None = None,

@@ -89,7 +89,10 @@ def build_view(spark: SparkSession, data_dir: str, store: TableStore, flows: Dat
     n = net_jobs.build_network_fact(spark, data_dir, f.select("day"), store, table=NETWORK_TABLE + suffix)
     view = store.publish_view(VIEW_NAME + suffix, VIEW_SQL.format(
         flows=FLOWS_TABLE + suffix, network=NETWORK_TABLE + suffix, price=PRICE_TABLE + suffix))
-    log.info("view %s has %d rows", VIEW_NAME + suffix, view.count())
+    n_rows = view.count()
+    log.info("view %s has %d rows", VIEW_NAME + suffix, n_rows)
+    store.replace("liquidity_view_report" + suffix, spark.createDataFrame(
+        [(VIEW_NAME + suffix, n_rows)], "view string, n_rows bigint"), register=False)
     return view
 
 

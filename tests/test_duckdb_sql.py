@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from flowlens.jobs import depositors, flows, labels, network, reference_sql as Q, results, traces
+from flowlens.jobs import depositors, flows, labels, network, duckdb_sql as Q, results, traces
 from flowlens.sources import tables
 from tests.helpers import assert_matches_sql, duck
 
@@ -38,7 +38,7 @@ def con(sf01):
 
 
 @pytest.mark.parametrize("name,job,sql,key_len", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference_sql(spark, sf01, con, name, job, sql, key_len):
+def test_job_matches_its_duckdb_sql(spark, sf01, con, name, job, sql, key_len):
     assert_matches_sql(job(spark, sf01), con, sql, key_len)
 
 
@@ -52,7 +52,7 @@ MORE = [
 
 
 @pytest.mark.parametrize("name,job,sql,key_len", MORE, ids=[c[0] for c in MORE])
-def test_more_jobs_match_reference_sql(spark, sf01, con, name, job, sql, key_len):
+def test_more_jobs_match_their_duckdb_sql(spark, sf01, con, name, job, sql, key_len):
     assert_matches_sql(job(spark, sf01), con, sql, key_len)
 
 
@@ -64,6 +64,6 @@ SERIES = [
 
 
 @pytest.mark.parametrize("name,job,sql,key_len", SERIES, ids=[c[0] for c in SERIES])
-def test_series_jobs_match_reference_sql(spark, sf01, con, name, job, sql, key_len):
+def test_series_jobs_match_their_duckdb_sql(spark, sf01, con, name, job, sql, key_len):
     from flowlens.jobs import timeseries
     assert_matches_sql(getattr(timeseries, job)(spark, sf01), con, sql, key_len, rel=1e-6)

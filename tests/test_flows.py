@@ -81,8 +81,8 @@ def test_empty_exchange_set_fails(spark, tmp_path):
 
 
 def test_one_pass_equals_two_pass_and_partitioning_is_irrelevant(spark, sf01):
-    """Q1 as written by the reference SQL shape (IN / NOT IN per side, full join)
-    equals the one-pass plan, at any partitioning of the input."""
+    """Flows computed the two-pass way (IN / NOT IN per side, then a full join
+    on day) equal the one-pass plan, at any partitioning of the input."""
     from flowlens.jobs.common import exchange_set
     from flowlens.sources import tables
     traces = tables.traces(spark, sf01)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from flowlens.jobs import flows, prices, timeseries, wallets
 from tests.rows import addr, label, labels_df, trace, traces_df
 
-HOT, D1, D2, U1, U2, U3 = addr(1), addr(10), addr(11), addr(100), addr(101), addr(102)
+HOT, DEPOSIT1, DEPOSIT2, U1, U2, U3 = addr(1), addr(10), addr(11), addr(100), addr(101), addr(102)
 
 
 def _write(spark, tmp_path, traces_rows, label_rows):
@@ -23,18 +23,18 @@ def _write(spark, tmp_path, traces_rows, label_rows):
 
 def test_deposit_addresses_forward_to_one_brand_and_grow_the_set(spark, tmp_path):
     rows = [
-        trace("0x1", frm=U1, to=D1, value="5000000000000000000"),
-        trace("0x2", frm=U2, to=D1, value="3000000000000000000"),
-        trace("0x3", frm=D1, to=HOT, value="8000000000000000000"),        # D1 sweeps everything to the exchange
-        trace("0x4", frm=U3, to=D2, value="1000000000000000000"),
-        trace("0x5", frm=D2, to=HOT, value="500000000000000000"),         # D2 forwards only half ...
-        trace("0x6", frm=D2, to=U1, value="500000000000000000"),          # ... and pays a user the rest
+        trace("0x1", frm=U1, to=DEPOSIT1, value="5000000000000000000"),
+        trace("0x2", frm=U2, to=DEPOSIT1, value="3000000000000000000"),
+        trace("0x3", frm=DEPOSIT1, to=HOT, value="8000000000000000000"),        # DEPOSIT1 sweeps everything to the exchange
+        trace("0x4", frm=U3, to=DEPOSIT2, value="1000000000000000000"),
+        trace("0x5", frm=DEPOSIT2, to=HOT, value="500000000000000000"),         # DEPOSIT2 forwards only half ...
+        trace("0x6", frm=DEPOSIT2, to=U1, value="500000000000000000"),          # ... and pays a user the rest
     ]
     d = _write(spark, tmp_path, rows, [label(HOT, "Binance: Hot Wallet")])
     found = {r["address"]: r for r in wallets.deposit_address_clustering(spark, d).collect()}
-    assert set(found) == {D1}
-    assert (found[D1]["exchange"], found[D1]["n_forwards"], found[D1]["n_sources"]) == ("binance", 1, 2)
-    assert found[D1]["eth_forwarded"] == 8.0 and found[D1]["forward_share"] == 1.0
+    assert set(found) == {DEPOSIT1}
+    assert (found[DEPOSIT1]["exchange"], found[DEPOSIT1]["n_forwards"], found[DEPOSIT1]["n_sources"]) == ("binance", 1, 2)
+    assert found[DEPOSIT1]["eth_forwarded"] == 8.0 and found[DEPOSIT1]["forward_share"] == 1.0
     grown = {r["day"]: r for r in wallets.grown_exchange_flows_daily(spark, d).collect()}
     day = next(iter(grown))
     assert grown[day]["eth_inflow"] == 8.5 and grown[day]["eth_outflow"] == 0.0
