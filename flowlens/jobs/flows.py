@@ -82,17 +82,9 @@ def exchange_flows_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 def exchange_flows_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly (Monday start) exchange flows with the number of active days."""
     t = transfers(spark, data_dir).withColumn("week_start", week_start("day"))
-    grouped = t.groupBy("week_start").agg(
-        *X.flow_sum_columns(), F.countDistinct("day").cast("int").alias("n_days"))
-    return _weekly(grouped)
-
-
-def _weekly(grouped: DataFrame) -> DataFrame:
-    zero = F.lit(0).cast("decimal(38,0)")
-    inflow = eth_from_parts(F.coalesce("_in_hi", zero), F.coalesce("_in_lo", zero))
-    outflow = eth_from_parts(F.coalesce("_out_hi", zero), F.coalesce("_out_lo", zero))
-    return grouped.select("week_start", inflow.alias("eth_inflow"), outflow.alias("eth_outflow"),
-                          (inflow - outflow).alias("netflow_eth"), "n_days")
+    grouped = t.groupBy("week_start").agg(*X.flow_sum_columns(), F.countDistinct("day").cast("int").alias("n_days"))
+    return X.finish_flows(grouped, ["week_start", "n_days"]).select(
+        "week_start", "eth_inflow", "eth_outflow", "netflow_eth", "n_days")
 
 
 def exchange_flows_by_exchange_daily(spark: SparkSession, data_dir: str) -> DataFrame:
