@@ -67,3 +67,17 @@ SERIES = [
 def test_series_jobs_match_their_duckdb_sql(spark, sf01, con, name, job, sql, key_len):
     from flowlens.jobs import timeseries
     assert_matches_sql(getattr(timeseries, job)(spark, sf01), con, sql, key_len, rel=1e-6)
+
+
+ODD = [c for c in CASES if c[0] in ("daily_all", "transfers", "wallet_flows", "internal", "distinct_depositors",
+                                    "top_depositors", "trace_quality", "late_traces", "address_set", "label_latest",
+                                    "labels_match", "noon_block")]
+
+
+@pytest.mark.parametrize("name,job,sql,key_len", ODD, ids=[c[0] for c in ODD])
+def test_job_matches_its_duckdb_sql_on_odd_rows(spark, test_data_dir, name, job, sql, key_len):
+    import os
+    odd = f"{test_data_dir}/odd"
+    if not os.path.isdir(odd):
+        pytest.skip("no odd tables next to the scale factors")
+    assert_matches_sql(job(spark, odd), duck(odd), sql, key_len)
