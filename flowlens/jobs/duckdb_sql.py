@@ -274,3 +274,69 @@ SELECT n AS n_pairs,
   CASE WHEN n >= 3 AND sxx > 0 THEN c + phi * (SELECT netflow_eth FROM f ORDER BY day DESC LIMIT 1) END AS forecast
 FROM fit
 """
+
+# One row per candle of each good page (http 200, body a JSON array).
+CANDLES_SQL = """
+WITH p AS (
+  SELECT page_id, symbol, page_no, body FROM kline_pages
+  WHERE http_status = 200 AND json_valid(body) AND json_type(body) = 'ARRAY'),
+c AS (
+  SELECT page_id, symbol, page_no, i AS position, json_extract(body, '$[' || i || ']') AS candle
+  FROM p, LATERAL (SELECT unnest(range(CAST(json_array_length(p.body) AS BIGINT))) AS i))
+SELECT page_id, CAST(position AS INTEGER) AS position, symbol, page_no,
+       TRY_CAST(json_extract_string(candle, '$[0]') AS BIGINT) AS open_time_ms,
+       CAST(timezone('UTC', make_timestamp(TRY_CAST(json_extract_string(candle, '$[0]') AS BIGINT) * 1000)) AS DATE) AS day,
+       CASE WHEN isnan(TRY_CAST(json_extract_string(candle, '$[4]') AS DOUBLE)) THEN NULL
+            ELSE TRY_CAST(json_extract_string(candle, '$[4]') AS DOUBLE) END AS close
+FROM c
+"""
+
+# Daily close, return and 7-day volatility per trading pair.
+PRICE_DAILY_SQL = f"""
+WITH c AS ({CANDLES_SQL}),
+k AS (SELECT c.*, p.fetched_at FROM c JOIN kline_pages p USING (page_id)),
+d AS (SELECT symbol, day, arg_min(close, (page_no, fetched_at, page_id, position)) AS price_usd
+      FROM k WHERE day IS NOT NULL GROUP BY symbol, day),
+f AS (SELECT *, last_value(price_usd IGNORE NULLS) OVER (PARTITION BY symbol ORDER BY day
+        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS fv FROM d),
+r AS (SELECT *, CASE WHEN lag(fv) OVER w IS NOT NULL AND lag(fv) OVER w <> 0 AND fv IS NOT NULL
+                     THEN fv / lag(fv) OVER w - 1 END AS daily_return
+      FROM f WINDOW w AS (PARTITION BY symbol ORDER BY day))
+SELECT symbol, day, price_usd, daily_return,
+  CASE WHEN count(daily_return) OVER v = 7 THEN stddev_samp(daily_return) OVER v END AS rolling_vol_7d
+FROM r WINDOW v AS (PARTITION BY symbol ORDER BY day ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
+"""
+
+_HEX_OK = "coalesce(regexp_full_match({x}, '0[xX][0-9a-fA-F]{{1,16}}') AND TRY_CAST({x} AS UBIGINT) <= 9223372036854775807, false)"
+
+# Metrics of every block with a valid landed response.
+BLOCK_METRICS_SQL = f"""
+WITH r AS (
+  SELECT requested_number AS number,
+         json_extract_string(body, '$.result.gasUsed') AS gu, json_extract_string(body, '$.result.gasLimit') AS gl,
+         json_extract_string(body, '$.result.baseFeePerGas') AS bf,
+         json_extract(body, '$.result.transactions') AS txs
+  FROM block_responses
+  WHERE json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(json_extract(body, '$.result')) = 'OBJECT'),
+v AS (
+  SELECT number, CAST(coalesce(json_array_length(txs), 0) AS BIGINT) AS tx_count,
+         CAST(TRY_CAST(gu AS UBIGINT) AS BIGINT) AS gas_used, CAST(TRY_CAST(gl AS UBIGINT) AS BIGINT) AS gas_limit,
+         CASE WHEN bf IS NULL THEN 0 ELSE CAST(TRY_CAST(bf AS UBIGINT) AS BIGINT) END AS fee
+  FROM r
+  WHERE {_HEX_OK.format(x="gu")} AND {_HEX_OK.format(x="gl")} AND (bf IS NULL OR {_HEX_OK.format(x="bf")}))
+SELECT DISTINCT v.number, timezone('UTC', to_timestamp(bt.unix_ts)) AS block_time, tx_count, gas_used, gas_limit,
+       CASE WHEN gas_limit = 0 THEN 0.0 ELSE gas_used / gas_limit END AS gas_used_ratio, fee / 1e9 AS base_fee_gwei
+FROM v LEFT JOIN block_times bt ON bt.number = v.number
+"""
+
+# Daily network load over every decoded block.
+NETWORK_DAILY_SQL = f"""
+WITH m AS ({BLOCK_METRICS_SQL})
+SELECT CAST(block_time AS DATE) AS day, COUNT(*) AS n_blocks, SUM(tx_count) AS total_tx,
+       AVG(base_fee_gwei) AS mean_base_fee_gwei, MAX(base_fee_gwei) AS max_base_fee_gwei,
+       quantile_cont(base_fee_gwei, 0.5) AS p50_base_fee_gwei, AVG(gas_used_ratio) AS mean_gas_used_ratio
+FROM m GROUP BY 1
+"""
+
+# Daily close per trading pair (the final state of the close upsert stream).
+DAILY_CLOSES_SQL = f"SELECT symbol, day, price_usd FROM ({PRICE_DAILY_SQL})"

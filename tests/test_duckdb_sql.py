@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from flowlens.jobs import depositors, flows, labels, network, duckdb_sql as Q, results, traces
+from flowlens.jobs import depositors, flows, labels, network, duckdb_sql as Q, prices, results, traces
 from flowlens.sources import tables
 from tests.helpers import assert_matches_sql, duck
 
@@ -29,6 +29,10 @@ CASES = [
     ("labels_match", labels.exchange_labels_match, labels.EXCHANGE_LABELS_MATCH_SQL, 3),
     ("address_set", labels.exchange_address_set, labels.EXCHANGE_ADDRESS_SET_SQL, 1),
     ("label_latest", labels.address_label_latest, labels.ADDRESS_LABEL_LATEST_SQL, 1),
+    ("candles", prices.candles_from_pages, Q.CANDLES_SQL, 2),
+    ("price", prices.price_daily_df, Q.PRICE_DAILY_SQL, 2),
+    ("blocks", lambda s, d: network.block_metrics_all_df(s, d)[0], Q.BLOCK_METRICS_SQL, 1),
+    ("network_daily", network.network_daily_all_blocks, Q.NETWORK_DAILY_SQL, 1),
 ]
 
 
@@ -71,7 +75,7 @@ def test_series_jobs_match_their_duckdb_sql(spark, sf01, con, name, job, sql, ke
 
 ODD = [c for c in CASES if c[0] in ("daily_all", "transfers", "wallet_flows", "internal", "distinct_depositors",
                                     "top_depositors", "trace_quality", "late_traces", "address_set", "label_latest",
-                                    "labels_match", "noon_block")]
+                                    "labels_match", "noon_block", "candles", "price", "blocks", "network_daily")]
 
 
 @pytest.mark.parametrize("name,job,sql,key_len", ODD, ids=[c[0] for c in ODD])
