@@ -340,3 +340,66 @@ FROM m GROUP BY 1
 
 # Daily close per trading pair (the final state of the close upsert stream).
 DAILY_CLOSES_SQL = f"SELECT symbol, day, price_usd FROM ({PRICE_DAILY_SQL})"
+
+
+def _trailing_flows_sql() -> str:
+    from flowlens.jobs.flows import DAILY_EXCHANGE_FLOWS_SQL
+    return DAILY_EXCHANGE_FLOWS_SQL
+
+
+# Noon-sampled network metrics of each trailing-window flow day.
+NETWORK_SAMPLE_SQL = f"""
+WITH f AS ({_trailing_flows_sql()}),
+a AS (SELECT day, CAST(epoch(CAST(day AS TIMESTAMP)) AS BIGINT) + 43200 AS anchor FROM f),
+b AS (SELECT unix_ts, max(number) AS number FROM block_times GROUP BY unix_ts),
+s AS (SELECT a.day, b.number FROM a ASOF JOIN b ON a.anchor >= b.unix_ts),
+m AS ({BLOCK_METRICS_SQL})
+SELECT s.day, s.number AS sample_block_number, m.tx_count AS block_tx_count, m.gas_used AS block_gas_used,
+       m.gas_limit AS block_gas_limit, m.gas_used_ratio AS block_gas_used_ratio, m.base_fee_gwei AS block_base_fee_gwei
+FROM s JOIN m ON m.number = s.number
+"""
+
+# The 11-column liquidity view.
+LIQUIDITY_VIEW_SQL = f"""
+WITH f AS ({_trailing_flows_sql()}), n AS ({NETWORK_SAMPLE_SQL}),
+p AS (SELECT day, price_usd, daily_return, rolling_vol_7d FROM ({PRICE_DAILY_SQL}) WHERE symbol = 'ETHUSDT')
+SELECT f.day, f.eth_inflow, f.eth_outflow, f.netflow_eth, n.sample_block_number, n.block_tx_count,
+       n.block_gas_used_ratio, n.block_base_fee_gwei, p.price_usd, p.daily_return, p.rolling_vol_7d
+FROM f LEFT JOIN n ON n.day = f.day LEFT JOIN p ON p.day = f.day
+"""
+
+# The 13-column analysis table: the view plus next-day return and the fee spike flag.
+LIQUIDITY_FEATURES_SQL = f"""
+WITH v AS ({LIQUIDITY_VIEW_SQL})
+SELECT v.*, lead(daily_return) OVER (ORDER BY day) AS next_day_return,
+       coalesce(block_base_fee_gwei > 1.25 * CASE WHEN count(block_base_fee_gwei) OVER w >= 3
+                                                  THEN avg(block_base_fee_gwei) OVER w END, false) AS fee_spike
+FROM v WINDOW w AS (ORDER BY day ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
+"""
+
+# Days whose sampled base fee spiked.
+FEE_SPIKE_DAYS_SQL = f"""
+SELECT day, block_base_fee_gwei, netflow_eth, daily_return FROM ({LIQUIDITY_FEATURES_SQL}) WHERE fee_spike
+"""
+
+
+def top_days_sql(ascending: bool, n: int = 15) -> str:
+    order = "ASC" if ascending else "DESC"
+    return f"""
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY netflow_eth {order} NULLS LAST, day) AS INTEGER) AS rank, day, netflow_eth,
+         eth_inflow, eth_outflow, price_usd, daily_return, block_base_fee_gwei, block_tx_count, block_gas_used_ratio
+  FROM ({LIQUIDITY_FEATURES_SQL})) WHERE rank <= {n}
+"""
+
+
+TOP_OUTFLOW_DAYS_SQL = top_days_sql(True)
+TOP_INFLOW_DAYS_SQL = top_days_sql(False)
+
+# Outflow and normal days by the interpolated 20th percentile of netflow.
+NETFLOW_REGIMES_SQL = f"""
+WITH a AS (SELECT day, netflow_eth FROM ({LIQUIDITY_FEATURES_SQL}) WHERE netflow_eth IS NOT NULL),
+t AS (SELECT quantile_cont(netflow_eth, 0.2) AS threshold FROM a)
+SELECT day, netflow_eth, threshold, CASE WHEN netflow_eth <= threshold THEN 'outflow' ELSE 'normal' END AS regime
+FROM a, t
+"""

@@ -5,7 +5,8 @@ from __future__ import annotations
 
 import pytest
 
-from flowlens.jobs import depositors, flows, labels, network, duckdb_sql as Q, prices, results, traces
+from flowlens.jobs import analysis, depositors, flows, labels, network, duckdb_sql as Q, prices, results, traces
+from flowlens.plans import warehouse
 from flowlens.sources import tables
 from tests.helpers import assert_matches_sql, duck
 
@@ -33,6 +34,16 @@ CASES = [
     ("price", prices.price_daily_df, Q.PRICE_DAILY_SQL, 2),
     ("blocks", lambda s, d: network.block_metrics_all_df(s, d)[0], Q.BLOCK_METRICS_SQL, 1),
     ("network_daily", network.network_daily_all_blocks, Q.NETWORK_DAILY_SQL, 1),
+    ("network_sample", lambda s, d: network.network_sample(
+        flows.daily_flows_df(s, d).select("day"), tables.block_times(s, d), tables.block_responses(s, d))[0],
+     Q.NETWORK_SAMPLE_SQL, 1),
+    ("view", lambda s, d: warehouse.view_df(s, d), Q.LIQUIDITY_VIEW_SQL, 1),
+    ("features", lambda s, d: warehouse.analysis_rows(s, d),
+     Q.LIQUIDITY_FEATURES_SQL, 1),
+    ("fee_spikes", analysis.fee_spike_days, Q.FEE_SPIKE_DAYS_SQL, 1),
+    ("top_outflow", analysis.top_outflow_days, Q.TOP_OUTFLOW_DAYS_SQL, 1),
+    ("top_inflow", analysis.top_inflow_days, Q.TOP_INFLOW_DAYS_SQL, 1),
+    ("regimes", analysis.netflow_regimes, Q.NETFLOW_REGIMES_SQL, 1),
 ]
 
 
@@ -75,7 +86,8 @@ def test_series_jobs_match_their_duckdb_sql(spark, sf01, con, name, job, sql, ke
 
 ODD = [c for c in CASES if c[0] in ("daily_all", "transfers", "wallet_flows", "internal", "distinct_depositors",
                                     "top_depositors", "trace_quality", "late_traces", "address_set", "label_latest",
-                                    "labels_match", "noon_block", "candles", "price", "blocks", "network_daily")]
+                                    "labels_match", "noon_block", "candles", "price", "blocks", "network_daily",
+                                    "features")]
 
 
 @pytest.mark.parametrize("name,job,sql,key_len", ODD, ids=[c[0] for c in ODD])
