@@ -403,3 +403,91 @@ t AS (SELECT quantile_cont(netflow_eth, 0.2) AS threshold FROM a)
 SELECT day, netflow_eth, threshold, CASE WHEN netflow_eth <= threshold THEN 'outflow' ELSE 'normal' END AS regime
 FROM a, t
 """
+
+# Row count, date range and non-null counts of the view.
+LIQUIDITY_HEALTHCHECK_SQL = f"""
+SELECT COUNT(*) AS n_rows, MIN(day) AS first_day, MAX(day) AS last_day,
+  COUNT(eth_inflow) AS nn_eth_inflow, COUNT(eth_outflow) AS nn_eth_outflow, COUNT(netflow_eth) AS nn_netflow_eth,
+  COUNT(price_usd) AS nn_price_usd, COUNT(daily_return) AS nn_daily_return, COUNT(block_tx_count) AS nn_block_tx_count,
+  COUNT(block_base_fee_gwei) AS nn_block_base_fee_gwei, COUNT(block_gas_used_ratio) AS nn_block_gas_used_ratio
+FROM ({LIQUIDITY_VIEW_SQL})
+"""
+
+
+def regime_means_sql(columns: dict[str, str]) -> str:
+    means = ", ".join(f"AVG(CAST(a.{src} AS DOUBLE)) AS {out}" for out, src in columns.items())
+    return f"""
+SELECT r.regime, COUNT(*) AS n_days, {means}
+FROM ({NETFLOW_REGIMES_SQL}) r JOIN ({LIQUIDITY_FEATURES_SQL}) a ON a.day = r.day GROUP BY r.regime
+"""
+
+
+REGIME_MEANS_SQL = regime_means_sql({"mean_base_fee_gwei": "block_base_fee_gwei", "mean_tx_count": "block_tx_count"})
+REGIME_RETURNS_SQL = regime_means_sql({"mean_daily_return": "daily_return", "mean_next_day_return": "next_day_return"})
+
+# Netflow against base fee and against transaction count.
+SCATTER_PAIRS_SQL = f"""
+WITH a AS ({LIQUIDITY_FEATURES_SQL})
+SELECT 'block_base_fee_gwei' AS metric, day, netflow_eth AS x, block_base_fee_gwei AS y FROM a
+WHERE netflow_eth IS NOT NULL AND block_base_fee_gwei IS NOT NULL
+UNION ALL
+SELECT 'block_tx_count', day, netflow_eth, CAST(block_tx_count AS DOUBLE) FROM a
+WHERE netflow_eth IS NOT NULL AND block_tx_count IS NOT NULL
+"""
+
+# Netflow and price on one day axis with 'Mon dd' labels.
+OVERLAY_SQL = f"""
+SELECT day, strftime(day, '%b %d') AS label, netflow_eth, price_usd FROM ({LIQUIDITY_FEATURES_SQL})
+"""
+
+_DESCRIBED = ["eth_inflow", "eth_outflow", "netflow_eth", "block_tx_count", "block_base_fee_gwei",
+              "block_gas_used_ratio", "daily_return"]
+
+# Summary statistics per metric over the analysis days.
+DESCRIBE_SQL = "\nUNION ALL\n".join(f"""
+SELECT '{m}' AS metric, COUNT(v) AS n, AVG(v) AS mean, CASE WHEN COUNT(v) >= 2 THEN STDDEV_SAMP(v) END AS std,
+       MIN(v) AS min, quantile_cont(v, 0.25) AS q25, quantile_cont(v, 0.5) AS q50, quantile_cont(v, 0.75) AS q75,
+       MAX(v) AS max
+FROM (SELECT CAST({m} AS DOUBLE) AS v FROM ({LIQUIDITY_FEATURES_SQL}))""" for m in _DESCRIBED)
+
+_CORRELATED = ["daily_return", "next_day_return", "block_base_fee_gwei", "block_tx_count", "block_gas_used_ratio"]
+
+# Pearson correlation of netflow with each metric over complete pairs.
+CORRELATIONS_SQL = "\nUNION ALL\n".join(f"""
+SELECT metric, c AS corr, round_even(c, 4) AS corr_4dp, n AS n_pairs FROM (
+  SELECT '{m}' AS metric, regr_count(netflow_eth, CAST({m} AS DOUBLE)) AS n,
+         CASE WHEN regr_count(netflow_eth, CAST({m} AS DOUBLE)) >= 2
+               AND regr_sxx(netflow_eth, CAST({m} AS DOUBLE)) > 0 AND regr_syy(netflow_eth, CAST({m} AS DOUBLE)) > 0
+              THEN corr(netflow_eth, CAST({m} AS DOUBLE)) END AS c
+  FROM ({LIQUIDITY_FEATURES_SQL}))""" for m in _CORRELATED)
+
+# Per day, the five pairs with the highest 7-day volatility.
+VOLATILITY_LEADERS_SQL = f"""
+SELECT day, rank, symbol, rolling_vol_7d FROM (
+  SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY rolling_vol_7d DESC, symbol) AS INTEGER) AS rank,
+         symbol, rolling_vol_7d
+  FROM ({PRICE_DAILY_SQL}) WHERE rolling_vol_7d IS NOT NULL) WHERE rank <= 5
+"""
+
+# Span, missing days and longest gap of each pair's daily history.
+PRICE_GAP_SQL = f"""
+WITH p AS (SELECT symbol, day, price_usd, date_diff('day', lag(day) OVER (PARTITION BY symbol ORDER BY day), day) - 1 AS gap
+           FROM ({PRICE_DAILY_SQL}))
+SELECT symbol, MIN(day) AS first_day, MAX(day) AS last_day, COUNT(*) AS n_days,
+       date_diff('day', MIN(day), MAX(day)) + 1 - COUNT(*) AS n_missing, CAST(coalesce(MAX(gap), 0) AS INTEGER) AS longest_gap,
+       COUNT(*) FILTER (WHERE price_usd IS NULL) AS n_null_price
+FROM p GROUP BY symbol
+"""
+
+# Correlation of each pair's daily return with the ether return on the same day.
+SYMBOL_RETURN_CORRELATION_SQL = f"""
+WITH p AS ({PRICE_DAILY_SQL}),
+e AS (SELECT day, daily_return AS base FROM p WHERE symbol = 'ETHUSDT'),
+o AS (SELECT symbol, day, daily_return FROM p WHERE symbol <> 'ETHUSDT'),
+j AS (SELECT o.symbol, o.daily_return AS r, e.base FROM o JOIN e ON e.day = o.day
+      WHERE o.daily_return IS NOT NULL AND e.base IS NOT NULL),
+s AS (SELECT symbol, COUNT(*) AS n, regr_sxx(r, base) AS sxx, regr_syy(r, base) AS syy, corr(r, base) AS c
+      FROM j GROUP BY symbol)
+SELECT d.symbol, coalesce(s.n, 0) AS n_pairs, CASE WHEN s.n >= 3 AND s.sxx > 0 AND s.syy > 0 THEN s.c END AS corr
+FROM (SELECT DISTINCT symbol FROM o) d LEFT JOIN s USING (symbol)
+"""

@@ -44,6 +44,16 @@ CASES = [
     ("top_outflow", analysis.top_outflow_days, Q.TOP_OUTFLOW_DAYS_SQL, 1),
     ("top_inflow", analysis.top_inflow_days, Q.TOP_INFLOW_DAYS_SQL, 1),
     ("regimes", analysis.netflow_regimes, Q.NETFLOW_REGIMES_SQL, 1),
+    ("healthcheck", analysis.liquidity_healthcheck, Q.LIQUIDITY_HEALTHCHECK_SQL, 1),
+    ("regime_means", analysis.regime_means, Q.REGIME_MEANS_SQL, 1),
+    ("regime_returns", analysis.netflow_price_regime_returns, Q.REGIME_RETURNS_SQL, 1),
+    ("scatter", analysis.netflow_scatter_pairs, Q.SCATTER_PAIRS_SQL, 2),
+    ("overlay", analysis.netflow_price_overlay, Q.OVERLAY_SQL, 1),
+    ("describe", analysis.liquidity_describe, Q.DESCRIBE_SQL, 1),
+    ("correlations", analysis.netflow_correlations, Q.CORRELATIONS_SQL, 1),
+    ("volatility_leaders", prices.volatility_leaders_daily, Q.VOLATILITY_LEADERS_SQL, 2),
+    ("price_gaps", prices.price_gap_report, Q.PRICE_GAP_SQL, 1),
+    ("symbol_corr", prices.symbol_return_correlation, Q.SYMBOL_RETURN_CORRELATION_SQL, 1),
 ]
 
 
