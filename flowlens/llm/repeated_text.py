@@ -24,12 +24,12 @@ from pyspark.sql import functions as F
 
 from flowlens.llm.corpus import read_table
 from flowlens.llm.suffixes import common_prefixes, suffix_order
+from flowlens.session import checkpoint_root
 
 LENGTH = 50
 _GRAM = 24                      # bytes per hashed string inside a string of LENGTH bytes
 _PER_STRING = LENGTH - _GRAM + 1
 _STEP = 1 << 17                 # bytes looked at in one go
-_RUNS = 20_000                  # stretches handed on in one go
 _MIX, _MIX2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
@@ -59,28 +59,33 @@ def _anchors(data: np.ndarray) -> np.ndarray:
     return least >> np.uint64(16)
 
 
-def _anchor_runs(batches):
-    """(anchor, doc_id, start, count): ``count`` strings from ``start`` on share the anchor."""
+def _runs(data: np.ndarray, offsets: np.ndarray):
+    """Runs of neighbouring strings with one anchor, step by step: anchors, texts, starts in the text, counts."""
+    for low in range(int(offsets[0]), int(offsets[-1]) - LENGTH + 1, _STEP):
+        anchors = _anchors(data[low:min(low + _STEP + LENGTH - 1, int(offsets[-1]))])
+        valid = np.ones(len(anchors), dtype=bool)
+        first, last = np.searchsorted(offsets, [low, low + len(anchors) + LENGTH])
+        for end in offsets[first:last] - low:       # strings that would run into the next text
+            valid[max(end - LENGTH + 1, 0):max(end, 0)] = False
+        changes = np.concatenate([[True], (anchors[1:] != anchors[:-1]) | (valid[1:] != valid[:-1])])
+        runs = np.nonzero(changes)[0]
+        counts = np.diff(np.append(runs, len(anchors)))
+        runs, counts = runs[valid[runs]], counts[valid[runs]]
+        text = np.searchsorted(offsets, low + runs, side="right") - 1
+        yield anchors[runs].astype(np.int64), text, low + runs - offsets[text], counts
+
+
+def _text_anchors(batches):
+    """(anchor, doc_id) of all strings of the texts; an anchor that comes again soon is left out."""
     for batch in batches:
         if not len(batch):
             continue
-        ids = batch.column(0).to_numpy(zero_copy_only=False)
-        data, offsets = _strings(batch.column(1))
-        for low in range(int(offsets[0]), int(offsets[-1]) - LENGTH + 1, _STEP):
-            anchors = _anchors(data[low:min(low + _STEP + LENGTH - 1, int(offsets[-1]))])
-            valid = np.ones(len(anchors), dtype=bool)
-            first, last = np.searchsorted(offsets, [low, low + len(anchors) + LENGTH])
-            for end in offsets[first:last] - low:       # strings that would run into the next text
-                valid[max(end - LENGTH + 1, 0):max(end, 0)] = False
-            changes = np.concatenate([[True], (anchors[1:] != anchors[:-1]) | (valid[1:] != valid[:-1])])
-            runs = np.nonzero(changes)[0]
-            counts = np.diff(np.append(runs, len(anchors)))
-            runs, counts = runs[valid[runs]], counts[valid[runs]]
-            doc = np.searchsorted(offsets, low + runs, side="right") - 1
-            yield pa.RecordBatch.from_arrays([
-                pa.array(anchors[runs].astype(np.int64)), pa.array(ids[doc].astype(np.int64)),
-                pa.array((low + runs - offsets[doc]).astype(np.int32)), pa.array(counts.astype(np.int32)),
-            ], names=["anchor", "doc_id", "start", "count"])
+        ids = batch.column("doc_id").to_numpy()
+        for anchors, text, _, _ in _runs(*_strings(batch.column("text"))):
+            order = np.lexsort((anchors, text))
+            anchors, text = anchors[order], text[order]
+            new = np.concatenate([[True], (anchors[1:] != anchors[:-1]) | (text[1:] != text[:-1])])[:len(text)]
+            yield pa.RecordBatch.from_arrays([pa.array(anchors[new]), pa.array(ids[text[new]])], names=["anchor", "doc_id"])
 
 
 def _gather(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -90,20 +95,23 @@ def _gather(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[
 
 
 def _stretches(batches):
-    """(anchor, doc_id, start, stretch) for each run of a text: all bytes of its strings."""
+    """(anchor, doc_id, start, stretch) for each run whose anchor is in the text's ``shared``: all bytes of its strings."""
     for batch in batches:
         if not len(batch):
             continue
+        ids, shared = batch.column("doc_id").to_numpy(), batch.column("shared")
         data, offsets = _strings(batch.column("text"))
-        ids = batch.column("doc_id").to_numpy()
-        anchors, starts, counts = (batch.column(c).flatten().to_numpy() for c in ("anchor", "start", "count"))
-        doc = np.repeat(np.arange(len(batch)), batch.column("start").value_lengths().to_numpy())
-        for low in range(0, len(doc), _RUNS):
-            part = slice(low, low + _RUNS)
-            text, ends = _gather(data, offsets[doc[part]] + starts[part], counts[part].astype(np.int64) + LENGTH - 1)
+        # anchors are spread evenly, so one with its text's number mixed in tells both apart
+        owner = np.repeat(np.arange(len(batch)), shared.value_lengths().to_numpy())
+        wanted = np.sort(shared.flatten().to_numpy() ^ (owner << 48))
+        for anchors, text, starts, counts in _runs(data, offsets):
+            key = anchors ^ (text << 48)
+            found = wanted[np.minimum(np.searchsorted(wanted, key), len(wanted) - 1)] == key
+            anchors, text, starts, counts = anchors[found], text[found], starts[found], counts[found]
+            stretches, ends = _gather(data, offsets[text] + starts, counts + LENGTH - 1)
             yield pa.RecordBatch.from_arrays([
-                pa.array(anchors[part]), pa.array(ids[doc[part]]), pa.array(starts[part]),
-                pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(text)]),
+                pa.array(anchors), pa.array(ids[text]), pa.array(starts.astype(np.int32)),
+                pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(stretches)]),
             ], names=["anchor", "doc_id", "start", "stretch"])
 
 
@@ -195,24 +203,46 @@ def _merged(batches):
         ], names=["doc_id", "start", "end"])
 
 
+def _of(docs: DataFrame, other: DataFrame, how: str) -> DataFrame:
+    """docs with the columns of ``other``, one row per doc_id.
+
+    Null-safe, so that no join adds a filter of its own: all joins with the texts
+    then deal them out alike, and Spark shuffles them once.
+    """
+    other = other.withColumnRenamed("doc_id", "_of")
+    return docs.join(other.hint("merge"), F.col("doc_id").eqNullSafe(F.col("_of")), how).drop("_of")
+
+
+def later_copies(docs: DataFrame) -> DataFrame:
+    """(doc_id, size) of the texts that a document with a smaller doc_id has as a whole, if they are long enough."""
+    text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
+    digests = docs.where(F.octet_length("text") >= LENGTH).select("doc_id", F.sha1(text).alias("digest"), F.octet_length("text").alias("size"))
+    firsts = (digests.groupBy(F.col("digest").alias("of_digest")).agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+              .where("low < high").select("of_digest", "low"))
+    return (digests.join(firsts, F.col("digest") == F.col("of_digest")).where("doc_id > low")
+            .groupBy("doc_id").agg(F.max("size").alias("size")))
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """docs(doc_id, text) -> (doc_id, start, end): arrays of the byte ranges to remove, in order, apart from each other.
 
-    Documents without any such range have no row.
+    Documents without any such range have no row.  Later copies of a whole text
+    are known by its digest and take no part in the search.
     """
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text")
-    runs = docs.where(F.col("doc_id").isNotNull()).select("doc_id", text).mapInArrow(
-        _anchor_runs, "anchor long, doc_id long, start int, count int")
+    copies = later_copies(docs).checkpoint()
+    # a text without an id counts as the last one here, and is never cut
+    originals = _of(docs, copies, "left").where("size is null").select(F.coalesce("doc_id", F.lit(2 ** 63 - 1)).alias("doc_id"), text)
     around = Window.partitionBy("anchor")
-    shared = (runs.withColumn("low", F.min("doc_id").over(around)).withColumn("high", F.max("doc_id").over(around))
-              .where("low < high").groupBy(F.col("doc_id").alias("of_doc"))
-              .agg(F.collect_list(F.struct("anchor", "start", "count")).alias("runs")))
-    stretches = (docs.select("doc_id", "text").join(shared, F.col("doc_id") == F.col("of_doc"))
-                 .select("doc_id", text, "runs.anchor", "runs.start", "runs.count")
-                 .mapInArrow(_stretches, "anchor long, doc_id long, start int, stretch binary"))
-    spans = (stretches.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start")
+    shared = (originals.mapInArrow(_text_anchors, "anchor long, doc_id long")
+              .withColumn("low", F.min("doc_id").over(around)).withColumn("high", F.max("doc_id").over(around))
+              .where("low < high").groupBy("doc_id").agg(F.collect_list("anchor").alias("shared")))
+    spans = (_of(docs, shared, "inner").select("doc_id", text, "shared")
+             .mapInArrow(_stretches, "anchor long, doc_id long, start int, stretch binary")
+             .repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start")
              .withColumn("digest", F.xxhash64("stretch"))
-             .mapInArrow(_repeats, "doc_id long, start int, end int"))
+             .mapInArrow(_repeats, "doc_id long, start int, end int")
+             .union(copies.select("doc_id", F.lit(0), "size")))
     return (spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
             .select("doc_id", "spans.start", "spans.end")
             .mapInArrow(_merged, "doc_id long, start array<int>, end array<int>"))
@@ -227,9 +257,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     belong to equal rows, which do not remove each other; a row without one stays
     whole.
     """
-    spans = repeated_spans(docs).select(F.col("doc_id").alias("of_doc"), F.col("start").alias("_start"), F.col("end").alias("_end"))
-    data = F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    joined = docs.join(spans, F.col("doc_id") == F.col("of_doc"), "left").withColumn("_data", data)
+    checkpoint_root(docs.sparkSession)
+    spans = repeated_spans(docs.select("doc_id", "text")).select("doc_id", F.col("start").alias("_start"), F.col("end").alias("_end"))
+    joined = _of(docs, spans, "left").withColumn("_data", F.coalesce(F.col("text"), F.lit("")).cast("binary"))
     no_int = F.array().cast("array<int>")
     froms = F.concat(F.array(F.lit(0)), F.coalesce("_end", no_int))
     tos = F.concat(F.coalesce("_start", no_int), F.array(F.octet_length("_data")))
