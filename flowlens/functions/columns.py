@@ -62,7 +62,8 @@ def wei_high(wei) -> Column:
     sums are exact, cannot overflow decimal(38,0) and do not depend on how the
     rows are partitioned.
     """
-    return F.floor(col(wei) / F.lit(WEI_PER_ETH).cast("decimal(38,0)")).cast("decimal(38,0)")
+    # the remainder goes first: a quotient is rounded to six places, which would lift 0.9999999 to a whole ether
+    return ((col(wei) - wei_low(wei)) / F.lit(WEI_PER_ETH).cast("decimal(38,0)")).cast("decimal(38,0)")
 
 
 def wei_low(wei) -> Column:

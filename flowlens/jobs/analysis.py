@@ -1,4 +1,8 @@
-"""Report jobs over the liquidity view and the analysis table."""
+"""Report jobs over the analysis table.
+
+Each takes an analysis table that is already built as ``built``; without one it
+computes the rows from the raw tables.  Build once to run many reports.
+"""
 
 from __future__ import annotations
 
@@ -8,51 +12,55 @@ from flowlens.operators import reports as R
 from flowlens.plans import warehouse as W
 
 
-def liquidity_healthcheck(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.healthcheck(W.view_df(spark, data_dir))
+def _rows(spark: SparkSession, data_dir: str, built: DataFrame | None) -> DataFrame:
+    return built if built is not None else W.analysis_rows(spark, data_dir)
+
+
+def liquidity_healthcheck(spark: SparkSession, data_dir: str, built: DataFrame | None = None) -> DataFrame:
+    return R.healthcheck(built if built is not None else W.view_df(spark, data_dir))
 
 
-def netflow_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.correlations(W.analysis_rows(spark, data_dir))
+def netflow_correlations(spark: SparkSession, data_dir: str, built: DataFrame | None = None) -> DataFrame:
+    return R.correlations(_rows(spark, data_dir, built))
 
 
-def liquidity_describe(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.describe(W.analysis_rows(spark, data_dir))
+def liquidity_describe(spark: SparkSession, data_dir: str, built: DataFrame | None = None) -> DataFrame:
+    return R.describe(_rows(spark, data_dir, built))
 
 
-def netflow_regimes(spark: SparkSession, data_dir: str, p: float = 0.2) -> DataFrame:
-    return R.regimes(W.analysis_rows(spark, data_dir), p)
+def netflow_regimes(spark: SparkSession, data_dir: str, p: float = 0.2, built: DataFrame | None = None) -> DataFrame:
+    return R.regimes(_rows(spark, data_dir, built), p)
 
 
-def regime_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.regime_means(W.analysis_rows(spark, data_dir),
+def regime_means(spark: SparkSession, data_dir: str, built: DataFrame | None = None) -> DataFrame:
+    return R.regime_means(_rows(spark, data_dir, built),
                           {"mean_base_fee_gwei": "block_base_fee_gwei", "mean_tx_count": "block_tx_count"})
 
 
-def netflow_price_regime_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.regime_means(W.analysis_rows(spark, data_dir),
+def netflow_price_regime_returns(spark: SparkSession, data_dir: str, built: DataFrame | None = None) -> DataFrame:
+    return R.regime_means(_rows(spark, data_dir, built),
                           {"mean_daily_return": "daily_return", "mean_next_day_return": "next_day_return"})
 
 
-def liquidity_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.histograms(W.analysis_rows(spark, data_dir))
+def liquidity_histograms(spark: SparkSession, data_dir: str, built: DataFrame | None = None) -> DataFrame:
+    return R.histograms(_rows(spark, data_dir, built))
 
 
-def top_outflow_days(spark: SparkSession, data_dir: str, n: int = 15) -> DataFrame:
-    return R.top_days(W.analysis_rows(spark, data_dir), n, ascending=True)
+def top_outflow_days(spark: SparkSession, data_dir: str, n: int = 15, built: DataFrame | None = None) -> DataFrame:
+    return R.top_days(_rows(spark, data_dir, built), n, ascending=True)
 
 
-def top_inflow_days(spark: SparkSession, data_dir: str, n: int = 15) -> DataFrame:
-    return R.top_days(W.analysis_rows(spark, data_dir), n, ascending=False)
+def top_inflow_days(spark: SparkSession, data_dir: str, n: int = 15, built: DataFrame | None = None) -> DataFrame:
+    return R.top_days(_rows(spark, data_dir, built), n, ascending=False)
 
 
-def fee_spike_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.spike_days(W.analysis_rows(spark, data_dir))
+def fee_spike_days(spark: SparkSession, data_dir: str, built: DataFrame | None = None) -> DataFrame:
+    return R.spike_days(_rows(spark, data_dir, built))
 
 
-def netflow_scatter_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.scatter_pairs(W.analysis_rows(spark, data_dir))
+def netflow_scatter_pairs(spark: SparkSession, data_dir: str, built: DataFrame | None = None) -> DataFrame:
+    return R.scatter_pairs(_rows(spark, data_dir, built))
 
 
-def netflow_price_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.overlay(W.analysis_rows(spark, data_dir))
+def netflow_price_overlay(spark: SparkSession, data_dir: str, built: DataFrame | None = None) -> DataFrame:
+    return R.overlay(_rows(spark, data_dir, built))

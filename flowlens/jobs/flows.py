@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from flowlens.functions.columns import eth_from_parts, hour_of, week_start, wei_high, wei_low
 from flowlens.jobs.common import exchange_set, transfers
 from flowlens.operators import labels as L
-from flowlens.operators.joins import broadcast_if_small
 from flowlens.operators import transfers as X
 from flowlens.sources import tables
 from flowlens.sources.store import TableStore
@@ -90,10 +89,11 @@ def exchange_flows_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
 def exchange_flows_by_exchange_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily flows per exchange brand (brand of the exchange-side address)."""
     brands = L.address_exchange(tables.address_labels(spark, data_dir))
-    t = transfers(spark, data_dir)
-    side, _ = broadcast_if_small(brands.withColumnRenamed("address", "exchange_address"))
-    t = t.join(side, "exchange_address")
-    return X.flows_by(t, "day", "exchange")
+    # summed per wallet first: a hot wallet meets its brand as one row a day
+    per_wallet = transfers(spark, data_dir).groupBy("day", F.col("exchange_address").alias("address")).agg(*X.flow_sum_columns())
+    parts = ["_in_hi", "_in_lo", "_out_hi", "_out_lo"]
+    per_brand = per_wallet.join(brands, "address").groupBy("day", "exchange").agg(*[F.sum(c).alias(c) for c in parts])
+    return X.finish_flows(per_brand, ["day", "exchange"])
 
 
 def exchange_share_daily(spark: SparkSession, data_dir: str) -> DataFrame:

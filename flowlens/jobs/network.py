@@ -65,15 +65,15 @@ def network_sample(calendar: DataFrame, block_times: DataFrame, responses: DataF
                    hour: int = DEFAULT_HOUR) -> tuple[DataFrame, DataFrame]:
     """(network row per calendar day, rejected days with their block number).
 
-    Only the responses of sampled blocks are decoded: the sample has one
-    number per day, so it is broadcast into a semi join before any JSON parse.
+    Only the responses of sampled blocks are read: their numbers, one per day,
+    are a filter that reaches the scan.
     """
     checkpoint_root(calendar.sparkSession)
     # One row per day, read twice (the response filter and the final join):
     # checkpointed so the calendar - and the flows behind it - run once.
     sample = sample_blocks(calendar, block_times, hour).checkpoint()
-    wanted = F.broadcast(sample.select(F.col("block_number").alias("requested_number")))
-    decoded = blocks.decode_responses(responses.join(wanted, "requested_number", "left_semi"))
+    wanted = [r["block_number"] for r in sample.select("block_number").collect() if r["block_number"] is not None]
+    decoded = blocks.decode_responses(responses.where(F.col("requested_number").isin(wanted)))
     metrics = blocks.valid_block_metrics(decoded)
     joined = sample.join(metrics, sample["block_number"] == metrics["number"], "left").checkpoint()
     good = joined.where(F.col("number").isNotNull()).select(
@@ -138,9 +138,7 @@ def calendar_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     flows = flow_jobs.all_days_flows_df(spark, data_dir).select("day", F.lit(True).alias("has_flow"))
     price = (price_jobs.main_price(spark, data_dir).where(F.col("price_usd").isNotNull())
              .select("day", F.lit(True).alias("has_price")))
-    metrics, _ = block_metrics_all_df(spark, data_dir)
-    sample = sample_blocks(cal, tables.block_times(spark, data_dir))
-    net = (sample.join(metrics.select(F.col("number").alias("block_number")), "block_number")
-           .select("day", F.lit(True).alias("has_network")))
+    sampled, _ = network_sample(cal, tables.block_times(spark, data_dir), tables.block_responses(spark, data_dir))
+    net = sampled.select("day", F.lit(True).alias("has_network"))
     out = cal.join(flows, "day", "left").join(price, "day", "left").join(net, "day", "left")
     return out.select("day", *[F.coalesce(c, F.lit(False)).alias(c) for c in ("has_flow", "has_price", "has_network")])

@@ -25,7 +25,8 @@ def parse_answers(executions: DataFrame) -> DataFrame:
 
 def normalize_rows(parsed: DataFrame) -> DataFrame:
     """One row per element of result.rows with day, inflow, outflow and netflow."""
-    names = F.col("answer.result.metadata.column_names")
+    # amounts in dollars do not mix with ether
+    names = F.filter("answer.result.metadata.column_names", lambda n: ~n.endswith("_usd"))
     in_name = F.get(F.filter(names, lambda n: n.contains("inflow")), 0)
     out_name = F.get(F.filter(names, lambda n: n.contains("outflow")), 0)
     rows = parsed.where(F.col("answer.result.rows").isNotNull()).select(

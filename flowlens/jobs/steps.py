@@ -74,7 +74,7 @@ def read_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     ex = tables.query_executions(spark, data_dir)
-    return _store(spark, data_dir).replace("query_results_raw", ex.select("execution_id", "query_id", "body"))
+    return _store(spark, data_dir).replace("query_results_raw", ex.select("execution_id", "query_id", "state", "submitted_at", "body"))
 
 
 def fact_price(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +83,7 @@ def fact_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_view(spark: SparkSession, data_dir: str) -> DataFrame:
     W.liquidity_view_build(spark, data_dir)
-    return W.load_view(spark)
+    return W.load_view(spark, _store(spark, data_dir).catalog_name(W.VIEW_NAME))
 
 
 # -- projections, filters and predicates ---------------------------------------------------
@@ -131,10 +131,8 @@ def split_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def require_input(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The traces, after checking required columns, types and that rows exist."""
-    t = tables.traces(spark, data_dir)
-    tables.require_columns(t, schemas.TRACES.fieldNames(), "traces")
-    return tables.require_rows(t, "traces")
+    """The traces, after the reader has checked stored columns and types, if there are any rows."""
+    return tables.require_rows(tables.traces(spark, data_dir), "traces")
 
 
 # -- joins -----------------------------------------------------------------------------------

@@ -13,24 +13,17 @@ CLEAN_COLUMNS = ["tx_hash", "trace_address", "block_number", "block_time", "day"
                  "to_address", "value_wei", "value_ok", "call_type", "success", "tx_success"]
 
 
-def clean_with_raw_value(traces: DataFrame, files_per_day: int = 8) -> DataFrame:
+def clean_with_raw_value(traces: DataFrame) -> DataFrame:
     """Typed traces, one row per (tx_hash, trace_address), keeping the raw value text.
 
-    Rows are hash-partitioned by (day, bucket of the trace key) before the
-    dedup; since that partitioning clusters every copy of a trace together,
-    the dedup runs without another shuffle, and the day-partitioned write
-    then gets about ``files_per_day`` files per day instead of one file per
-    task and day.
+    Copies of a trace are equal rows, so a distinct over whole rows drops them,
+    at the full width of the shuffle.
     """
-    bucket = F.pmod(F.xxhash64("tx_hash", "trace_address"), F.lit(files_per_day)).cast("int")
-    t = traces.select(
+    return traces.select(
         "tx_hash", "trace_address", "block_number", "block_time", day_of("block_time").alias("day"),
         normalize_address("from").alias("from_address"), normalize_address("to").alias("to_address"),
-        wei_value("value").alias("value_wei"), "call_type", "success", "tx_success",
-        F.col("value").alias("raw_value"), bucket.alias("_bucket"),
-    )
-    deduped = t.repartition("day", "_bucket").distinct().drop("_bucket")
-    return deduped.withColumn("value_ok", F.col("value_wei").isNotNull())
+        wei_value("value").alias("value_wei"), "call_type", "success", "tx_success", F.col("value").alias("raw_value"),
+    ).distinct().withColumn("value_ok", F.col("value_wei").isNotNull())
 
 
 def trace_ingest_clean(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
@@ -40,7 +33,8 @@ def trace_ingest_clean(spark: SparkSession, data_dir: str, store: TableStore | N
     clean = clean_with_raw_value(tables.traces(spark, data_dir))
     store.replace("traces_quarantine",
                   clean.where(~F.col("value_ok")).select("tx_hash", "trace_address", "day", "raw_value"))
-    out = store.replace("traces_clean", clean.select(*CLEAN_COLUMNS), partition_by="day")
+    # by day for the write, but a large day is split over as many tasks as its size asks for
+    out = store.replace("traces_clean", clean.select(*CLEAN_COLUMNS).hint("rebalance", "day"), partition_by="day")
     return out.select(*CLEAN_COLUMNS)
 
 

@@ -28,9 +28,12 @@ def deposit_address_clustering(spark: SparkSession, data_dir: str, min_share: fl
 
     A deposit address is a non-exchange address that (1) sends to the wallets
     of exactly one exchange brand, (2) sends at least ``min_share`` of all the
-    ether it sends there, in at least ``min_forwards`` transfers, and (3) was
-    paid by at least ``min_sources`` distinct non-exchange addresses - the
-    users whose deposits it collects.  Each is attributed to that brand; with
+    ether it sends there, in at least ``min_forwards`` transfers, (3) was paid
+    by at least ``min_sources`` distinct non-exchange addresses, the users whose
+    deposits it collects, (4) passes on what it was paid: at least ``min_share``
+    of it and no more than all, and (5) never receives from an exchange.  An
+    ordinary customer fails (4) or (5): they pay in ether of their own, keep some,
+    or withdraw.  Each is attributed to that brand; with
     the labelled wallets they form the grown exchange set (``grown_exchange_set``).
 
     The traces are read once: counted transfers are reduced to an edge list,
@@ -44,8 +47,9 @@ def deposit_address_clustering(spark: SparkSession, data_dir: str, min_share: fl
     counted = X.flag_exchange_endpoints(X.counted_candidates(tables.traces(spark, data_dir)), cex).distinct()
     edges = (counted.groupBy("from_address", "to_address", "from_cex", "to_cex")
              .agg(F.count(F.lit(1)).alias("n"), F.sum(wei_high("value_wei")).alias("_h"),
-                  F.sum(wei_low("value_wei")).alias("_l"))
-             .where(~F.col("from_cex")).checkpoint())
+                  F.sum(wei_low("value_wei")).alias("_l")).checkpoint())
+    paid_out = edges.where("from_cex").select(F.col("to_address").alias("from_address")).distinct()
+    edges = edges.where(~F.col("from_cex"))
     brands, _ = broadcast_if_small(L.address_exchange(labels))
     forwards = (edges.where(F.col("to_cex")).join(brands, edges["to_address"] == brands["address"])
                 .groupBy("from_address").agg(
@@ -54,8 +58,11 @@ def deposit_address_clustering(spark: SparkSession, data_dir: str, min_share: fl
     forwards = forwards.where((F.col("n_brands") == 1) & (F.col("n_forwards") >= min_forwards))
     out_total = edges.groupBy("from_address").agg(F.sum("_h").alias("_th"), F.sum("_l").alias("_tl"))
     sources = (edges.where(~F.col("to_cex"))
-               .groupBy(F.col("to_address").alias("from_address")).agg(F.count(F.lit(1)).alias("n_sources")))
-    j = forwards.join(out_total, "from_address").join(sources, "from_address")
+               .groupBy(F.col("to_address").alias("from_address")).agg(
+                   F.count(F.lit(1)).alias("n_sources"), F.sum("_h").alias("_rh"), F.sum("_l").alias("_rl")))
+    j = forwards.join(out_total, "from_address").join(sources, "from_address").join(paid_out, "from_address", "left_anti")
+    passed_on = F.try_divide(eth_from_parts("_fh", "_fl"), eth_from_parts("_rh", "_rl"))
+    j = j.where(passed_on.between(min_share, 1 + 1e-9))
     fwd_eth = eth_from_parts("_fh", "_fl")
     tot_eth = eth_from_parts("_th", "_tl")
     share = F.try_divide(fwd_eth, tot_eth)

@@ -3,16 +3,17 @@
 ``percentile`` buffers every value of a group; for a day of exchange
 transfers that is unbounded.  Instead:
 
-1. range-partition the (group, value) pairs and sort them within partitions -
-   a hot group is split over many partitions by the range sampler;
-2. checkpoint, so partition ids and positions are fixed;
-3. count rows per (partition, group): a table of about partitions + groups
-   rows, whose running sums give each partition's rank offset per group;
-4. keep only the rows at the ranks each quantile needs (floor and ceil of
-   p*(n-1)) and interpolate linearly between them.
+1. count the rows of each (group, value), so that a value which fills half of a
+   group is one row;
+2. range-partition these counts by group and value, which spreads a large group
+   over many partitions, and checkpoint them, which fixes the partitions;
+3. running sums within partitions, completed by the totals of the partitions
+   before, tell which ranks of its group each value takes;
+4. keep the values at the ranks each quantile needs (floor and ceil of p*(n-1))
+   and interpolate linearly between them.
 
 The result equals ``percentile`` (linear interpolation at position p*(n-1),
-0-based), at the cost of one range shuffle and a checkpoint write.
+0-based).
 """
 
 from __future__ import annotations
@@ -20,39 +21,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowlens.operators.joins import broadcast_if_small
-
-_LOCAL_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
+from flowlens.session import checkpoint_root
 
 
 def grouped_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict[str, float]) -> DataFrame:
-    """keys + one column per name in ``probs`` holding that quantile of ``value``."""
+    """keys, ``n`` and ``largest`` + one column per name in ``probs`` holding that quantile of ``value``."""
     spark = df.sparkSession
-    from flowlens.session import checkpoint_root
     checkpoint_root(spark)
-    base = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    counts = (df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+              .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_count")))
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = base.repartitionByRange(n_parts, *keys, "_v").sortWithinPartitions(*keys, "_v")
-    located = (ordered.withColumn("_pid", F.spark_partition_id())
-               .withColumn("_idx", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
-               .checkpoint())
-    per_part = located.groupBy("_pid", *keys).agg(F.min("_idx").alias("_first"), F.count(F.lit(1)).alias("_cnt"))
-    w = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    per_part = per_part.withColumn("_offset", F.coalesce(F.sum("_cnt").over(w), F.lit(0)))
-    totals = per_part.groupBy(*keys).agg(F.sum("_cnt").alias("_n"))
-    targets = totals.select(*keys, F.explode(F.array(*[
-        F.struct(F.lit(name).alias("q"), (F.lit(p) * (F.col("_n") - 1)).alias("pos")) for name, p in probs.items()
-    ])).alias("t")).select(*keys, "t.q", "t.pos")
-    targets = targets.select(*keys, "q", "pos", F.floor("pos").cast("long").alias("_lo"),
-                             F.ceil("pos").cast("long").alias("_hi"))
-    wanted = targets.select(*keys, F.explode(F.array_distinct(F.array("_lo", "_hi"))).alias("_rank")).distinct()
-    offsets, _ = broadcast_if_small(per_part.select("_pid", *keys, "_first", "_offset"))
-    wanted_side, _ = broadcast_if_small(wanted)
-    ranked = located.join(offsets, ["_pid", *keys]) \
-        .withColumn("_rank", F.col("_offset") + F.col("_idx") - F.col("_first"))
-    picked = ranked.join(wanted_side, [*keys, "_rank"]).select(*keys, "_rank", "_v")
-    lo = picked.select(*keys, F.col("_rank").alias("_lo"), F.col("_v").alias("_vlo"))
-    hi = picked.select(*keys, F.col("_rank").alias("_hi"), F.col("_v").alias("_vhi"))
-    val = targets.join(lo, [*keys, "_lo"]).join(hi, [*keys, "_hi"]).select(
-        *keys, "q", (F.col("_vlo") + (F.col("pos") - F.col("_lo")) * (F.col("_vhi") - F.col("_vlo"))).alias("v"))
-    return val.groupBy(*keys).pivot("q", list(probs)).agg(F.first("v"))
+    located = counts.repartitionByRange(n_parts, *keys, "_v").withColumn("_pid", F.spark_partition_id()).checkpoint()
+    per_part = located.groupBy("_pid", *keys).agg(F.sum("_count").alias("_sum"), F.max("_v").alias("_max"))
+    earlier = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_part.select("_pid", *keys, F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy("_pid", *keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = (located.withColumn("_end", F.sum("_count").over(within)).join(offsets, ["_pid", *keys])
+              .withColumn("_end", F.col("_end") + F.col("_offset")))
+    totals = per_part.groupBy(*keys).agg(F.sum("_sum").alias("n"), F.max("_max").alias("largest"))
+
+    def at(rank):
+        """The value that takes a 0-based rank."""
+        return F.max(F.when((rank < F.col("_end")) & (rank >= F.col("_end") - F.col("_count")), F.col("_v")))
+
+    sides = {name: (F.floor(F.lit(p) * (F.col("n") - 1)), F.ceil(F.lit(p) * (F.col("n") - 1))) for name, p in probs.items()}
+    found = ranked.join(totals, keys).groupBy(*keys, "n", "largest").agg(
+        *[at(side).alias(f"_{name}_{k}") for name, both in sides.items() for k, side in enumerate(both)])
+    return found.select(*keys, "n", "largest", *[
+        (F.col(f"_{name}_0") + (F.lit(p) * (F.col("n") - 1) - sides[name][0]) * (F.col(f"_{name}_1") - F.col(f"_{name}_0"))).alias(name)
+        for name, p in probs.items()])

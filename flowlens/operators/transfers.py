@@ -32,28 +32,6 @@ from flowlens.operators.joins import flag_members
 TRACE_KEY = ["tx_hash", "trace_address"]
 
 
-def clean_traces(traces: DataFrame) -> DataFrame:
-    """Typed, deduplicated traces: one row per (tx_hash, trace_address).
-
-    Addresses lower-cased, value as exact decimal(38,0) or NULL when it is not
-    1 to 38 ASCII digits, UTC day added.  Nothing else is filtered.
-    """
-    return (
-        traces.select(
-            "tx_hash", "trace_address", "block_number", "block_time",
-            day_of("block_time").alias("day"),
-            normalize_address("from").alias("from_address"),
-            normalize_address("to").alias("to_address"),
-            wei_value("value").alias("value_wei"),
-            "call_type", "success", "tx_success", F.col("value").alias("_raw_value"),
-        )
-        .dropDuplicates(TRACE_KEY)
-        .withColumn("value_ok", F.col("value_wei").isNotNull())
-        .select("tx_hash", "trace_address", "block_number", "block_time", "day", "from_address",
-                "to_address", "value_wei", "value_ok", "call_type", "success", "tx_success", "_raw_value")
-    )
-
-
 def counted_candidates(traces: DataFrame, extra=()) -> DataFrame:
     """Traces that can count as transfers: success true, both endpoints present,
     value valid.  Narrow projection with lower-cased endpoints (plus ``extra``)."""

@@ -3,9 +3,10 @@
 Days are processed in batches of ``batch_days``.  Each batch is one scan of
 the traces restricted to its block_time range (pushed to Parquet), one flow
 aggregation, and one write of a day-partitioned folder of its own; only then
-are its days recorded as finished.  A restart lists the finished days, skips
-them and redoes the rest; data of a batch that stopped before its record is
-never read.  Each day is read from exactly one finished attempt, so the table
+are its days recorded as finished, with the number of traces delivered for each
+and a fingerprint of the exchange set.  A restart skips the days for which both
+are still the same, and redoes those that late traces or new labels changed;
+data of a batch that stopped before its record is never read.  Each day is read from exactly one finished attempt, so the table
 holds each day once however often the job ran.
 """
 
@@ -37,9 +38,16 @@ def _utc(d: dt.date) -> dt.datetime:
     return dt.datetime(d.year, d.month, d.day, tzinfo=dt.timezone.utc)
 
 
-def trace_days(traces: DataFrame) -> list[dt.date]:
-    """Distinct UTC days of block_time: one small aggregate, a list of dates."""
-    return sorted(r["day"] for r in traces.select(day_of("block_time").alias("day")).distinct().collect())
+def set_fingerprint(exchange_set: DataFrame) -> str:
+    """Changes with any address that joins or leaves the exchange set."""
+    row = exchange_set.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("address"))).first()
+    return f"{row[0]}:{row[1]}"
+
+
+def delivered(traces: DataFrame, date_column: str, fingerprint: str) -> dict[dt.date, str]:
+    """What there is to cover for each UTC date: one small aggregate over one column."""
+    counts = traces.groupBy(day_of(date_column).alias("d")).count().collect()
+    return {r["d"]: f"{r['count']} traces, exchange set {fingerprint}" for r in counts}
 
 
 def run_batch(traces: DataFrame, cex: DataFrame, days: list[dt.date]) -> DataFrame:
@@ -50,23 +58,17 @@ def run_batch(traces: DataFrame, cex: DataFrame, days: list[dt.date]) -> DataFra
 
 
 def exchange_flows_backfill(spark: SparkSession, data_dir: str, batch_days: int = 31,
-                            store: TableStore | None = None, max_batches: int | None = None) -> DataFrame:
-    """Backfill every day not yet finished, then return the whole table.
-
-    ``max_batches`` stops after that many batches (to resume later).
-    """
+                            store: TableStore | None = None) -> DataFrame:
+    """Compute every day that is missing or has changed, then return the whole table."""
     store = store or TableStore.for_input(spark, data_dir)
     traces = tables.traces(spark, data_dir)
     cex = exchange_set(spark, data_dir)
-    finished = {r["part"] for r in store.committed_partitions(TABLE).collect()}
-    pending = [d for d in trace_days(traces) if d.isoformat() not in finished]
-    done = 0
+    finished = {r["part"]: r["covers"] for r in store.committed_partitions(TABLE).collect()}
+    covers = delivered(traces, "block_time", set_fingerprint(cex))
+    pending = sorted(d for d in covers if finished.get(d.isoformat()) != covers[d])
     for i in range(0, len(pending), batch_days):
-        if max_batches is not None and done >= max_batches:
-            break
         days = pending[i:i + batch_days]
         attempt = new_run_id()
         store.write_partitions(TABLE, run_batch(traces, cex, days), "day", attempt)
-        store.commit_partitions(TABLE, [d.isoformat() for d in days], attempt)
-        done += 1
+        store.commit_partitions(TABLE, days, attempt, covers)
     return store.read_partitions(TABLE, "day", SCHEMA)

@@ -1,84 +1,89 @@
 """Merge deliveries of traces into the daily flows table.
 
-A delivery batch is the set of traces whose ``ingested_at`` falls on one UTC
-date; batches apply in date order.  After batch b the table holds, for every
-day, the flows over all traces delivered up to b: applying b updates the
-days its traces touch and inserts days seen for the first time; other days
-keep their rows.
+A delivery is the set of traces whose ``ingested_at`` falls on one UTC date.
+Only deliveries that are new, or have grown since they were applied, are read:
 
-All pending batches are computed in one pass rather than one job per batch:
+1. their counted exchange transfers are reduced to one row each, and those that
+   another applied delivery already holds are dropped;
+2. the rest is stored per delivery, as are its exact sums per day;
+3. a day's flows are the sum over all deliveries, a few small rows per day; days
+   whose flows changed are written anew, and the others keep their rows.
 
-1. counted exchange transfers are deduplicated by a grouped aggregate that
-   also keeps each transfer's first delivery date (copies are identical
-   rows, so grouping by the whole narrow row is the dedup);
-2. exact sums per (day, first delivery date) - a table of about five rows
-   per day, since rows land at most a few days late;
-3. the row batch b writes for day d is the sum of step 2 over first
-   delivery dates <= b: a join of two small tables.
-
-Each batch's upserted rows are kept as a change table; the current table
-takes, per day, the row of the latest applied batch that touched it.  A log
-of applied batches makes reruns skip them.
+The log of applied deliveries says how many traces each had, so a rerun applies
+nothing twice and misses nothing that landed later on the same date.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from flowlens.functions.columns import day_of
 from flowlens.jobs.common import exchange_set
 from flowlens.operators import transfers as X
-from flowlens.plans.backfill import SCHEMA
+from flowlens.plans.backfill import SCHEMA, delivered, set_fingerprint
 from flowlens.session import new_run_id
 from flowlens.sources import tables
 from flowlens.sources.store import TableStore
 
 TABLE = "exchange_flows_merged"
-CHANGES = "exchange_flows_merged_changes"
-BATCHES = "exchange_flows_merged_batches"
+TRANSFERS = "exchange_flows_merged_transfers"
+SUMS = "exchange_flows_merged_sums"
+
+_PARTS = ["_in_hi", "_in_lo", "_out_hi", "_out_lo"]
+_TRANSFERS = T.StructType([
+    T.StructField("delivery", T.DateType()), T.StructField("day", T.DateType()), T.StructField("tx_hash", T.StringType()),
+    T.StructField("trace_address", T.StringType()), T.StructField("direction", T.StringType()),
+    T.StructField("value_wei", T.DecimalType(38, 0)),
+])
+_SUMS = T.StructType([T.StructField("delivery", T.DateType()), T.StructField("day", T.DateType()),
+                      *[T.StructField(c, T.DecimalType(38, 0)) for c in _PARTS]])
 
 
-def batch_changes(traces: DataFrame, cex: DataFrame, pending: DataFrame) -> DataFrame:
-    """Rows each pending batch upserts: (batch, day, eth_inflow, eth_outflow, netflow_eth)."""
-    candidates = X.counted_candidates(traces.withColumn("_delivered", F.to_date("ingested_at")), extra=["_delivered"])
-    flagged = X.flag_exchange_endpoints(candidates, cex)
-    inbound = F.col("to_cex") & ~F.col("from_cex")
-    outbound = F.col("from_cex") & ~F.col("to_cex")
-    firsts = (flagged.where(inbound | outbound)
-              .groupBy("tx_hash", "trace_address", day_of("block_time").alias("day"),
-                       F.when(inbound, F.lit("in")).otherwise(F.lit("out")).alias("direction"), "value_wei")
-              .agg(F.min("_delivered").alias("first")))
-    per = firsts.groupBy("day", "first").agg(*X.flow_sum_columns())
-    touched = (traces.select(F.to_date("ingested_at").alias("batch"), day_of("block_time").alias("day"))
-               .distinct().join(F.broadcast(pending), "batch", "left_semi"))
-    cum = touched.join(per, (touched["day"] == per["day"]) & (per["first"] <= touched["batch"])) \
-        .select("batch", touched["day"], "_in_hi", "_in_lo", "_out_hi", "_out_lo")
-    sums = cum.groupBy("batch", "day").agg(*[F.sum(c).alias(c) for c in ("_in_hi", "_in_lo", "_out_hi", "_out_lo")])
-    return X.finish_flows(sums, ["batch", "day"])
+def delivered_transfers(traces: DataFrame, cex: DataFrame, deliveries: list[dt.date]) -> DataFrame:
+    """Counted exchange transfers of the given deliveries, once each, under the first of these that has it.
 
+    The bounds on ``ingested_at``, in whose order traces are stored, reach the scan.
+    """
+    start = dt.datetime.combine(min(deliveries), dt.time(), dt.timezone.utc)
+    end = dt.datetime.combine(max(deliveries) + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
+    new = (traces.where((F.col("ingested_at") >= F.lit(start)) & (F.col("ingested_at") < F.lit(end)))
+           .withColumn("delivery", day_of("ingested_at")).where(F.col("delivery").isin(deliveries)))
+    flagged = X.flag_exchange_endpoints(X.counted_candidates(new, extra=["delivery"]), cex)
+    return (flagged.where(F.col("to_cex") != F.col("from_cex"))
+            .groupBy(day_of("block_time").alias("day"), "tx_hash", "trace_address",
+                     F.when(F.col("to_cex"), F.lit("in")).otherwise(F.lit("out")).alias("direction"), "value_wei")
+            .agg(F.min("delivery").alias("delivery")).select(*_TRANSFERS.fieldNames()))
 
-def exchange_flows_merge_upsert(spark: SparkSession, data_dir: str, store: TableStore | None = None,
-                                until=None) -> DataFrame:
-    """Apply every delivery batch not yet applied (up to date ``until``); return the table."""
+
+def exchange_flows_merge_upsert(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Apply every delivery that is new or has grown; return the table."""
     store = store or TableStore.for_input(spark, data_dir)
     traces = tables.traces(spark, data_dir)
     cex = exchange_set(spark, data_dir)
-    applied = store.committed_partitions(BATCHES).select(F.to_date("part").alias("batch"))
-    batches = traces.select(F.to_date("ingested_at").alias("batch")).distinct()
-    if until is not None:
-        batches = batches.where(F.col("batch") <= F.lit(until).cast("date"))
-    pending = batches.join(applied, "batch", "left_anti")
-    pending_list = sorted(r["batch"] for r in pending.collect())
-    if pending_list:
+    applied = {r["part"]: r["covers"] for r in store.committed_partitions(SUMS).collect()}
+    covers = delivered(traces, "ingested_at", set_fingerprint(cex))
+    pending = sorted(d for d in covers if applied.get(d.isoformat()) != covers[d])
+    if pending:
+        attempt = new_run_id()
+        new = delivered_transfers(traces, cex, pending)
+        known = store.read_partitions(TRANSFERS, "delivery", _TRANSFERS).where(~F.col("delivery").isin(pending))
+        store.write_partitions(TRANSFERS, new.join(known, ["day", "tx_hash", "trace_address"], "left_anti"), "delivery", attempt)
+        store.commit_partitions(TRANSFERS, pending, attempt)
+        written = store.read_partitions(TRANSFERS, "delivery", _TRANSFERS).where(F.col("delivery").isin(pending))
+        store.write_partitions(SUMS, written.groupBy("delivery", "day").agg(*X.flow_sum_columns()), "delivery", attempt)
+        store.commit_partitions(SUMS, pending, attempt, covers)
+    sums = store.read_partitions(SUMS, "delivery", _SUMS).groupBy("day").agg(*[F.sum(c).alias(c) for c in _PARTS])
+    flows = X.finish_flows(sums, ["day"]).select(*SCHEMA.fieldNames())
+    table = store.read_partitions(TABLE, "day", SCHEMA)
+    changed = flows.exceptAll(table)
+    gone = table.join(flows, "day", "left_anti")
+    days = [r["day"] for r in changed.select("day").union(gone.select("day")).collect()]
+    if days:
         attempt = new_run_id()
-        changes = batch_changes(traces, cex, pending)
-        store.write_partitions(CHANGES, changes, "batch", attempt)
-        written = store.spark.read.parquet(f"{store.root}/{CHANGES}/attempt={attempt}")
-        w = Window.partitionBy("day").orderBy(F.col("batch").desc())
-        latest = written.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", "batch")
-        store.write_partitions(TABLE, latest.select(*SCHEMA.fieldNames()), "day", attempt)
-        days = [r["day"].isoformat() for r in latest.select("day").collect()]
+        store.write_partitions(TABLE, changed, "day", attempt)
         store.commit_partitions(TABLE, days, attempt)
-        store.commit_partitions(BATCHES, [b.isoformat() for b in pending_list], attempt)
     return store.read_partitions(TABLE, "day", SCHEMA)

@@ -36,14 +36,9 @@ PRICE_TABLE = "fact_eth_price"
 NETWORK_TABLE = "fact_eth_network_sample"
 VIEW_NAME = "v_cex_eth_macro_with_network"
 
-VIEW_SQL = f"""
-SELECT f.day, f.eth_inflow, f.eth_outflow, f.netflow_eth,
-       n.sample_block_number, n.block_tx_count, n.block_gas_used_ratio, n.block_base_fee_gwei,
-       p.price_usd, p.daily_return, p.rolling_vol_7d
-FROM {{flows}} f
-LEFT JOIN {{network}} n ON f.day = n.day
-LEFT JOIN {{price}} p ON f.day = p.day
-"""
+# The liquidity view over three daily tables, or DataFrames, named in braces.
+VIEW_SQL = (f"SELECT {', '.join(schemas.VIEW_COLUMNS)} FROM {{flows}} "
+            "LEFT JOIN {network} USING (day) LEFT JOIN {price} USING (day)")
 
 INPUTS = ["traces", "address_labels", "block_times", "block_responses", "kline_pages"]
 
@@ -54,7 +49,7 @@ def validate_inputs(spark: SparkSession, data_dir: str) -> None:
         tables.read_raw(spark, data_dir, name)
 
 
-def load_view(spark: SparkSession, name: str = VIEW_NAME) -> DataFrame:
+def load_view(spark: SparkSession, name: str) -> DataFrame:
     """Read a published view for analysis: fail if empty, make metrics numeric.
 
     Row order is not a property of a DataFrame; consumers order by day where
@@ -64,14 +59,6 @@ def load_view(spark: SparkSession, name: str = VIEW_NAME) -> DataFrame:
     return coerce_numeric(tables.require_rows(spark.table(name), f"view {name}"))
 
 
-def view_from_facts(flows: DataFrame, network: DataFrame, price: DataFrame) -> DataFrame:
-    """The 11-column view as a DataFrame over three daily fact DataFrames."""
-    n = network.select("day", "sample_block_number", "block_tx_count", "block_gas_used_ratio",
-                       "block_base_fee_gwei")
-    p = price.select("day", "price_usd", "daily_return", "rolling_vol_7d")
-    return flows.join(n, "day", "left").join(p, "day", "left").select(*schemas.VIEW_COLUMNS)
-
-
 def build_view(spark: SparkSession, data_dir: str, store: TableStore, flows: DataFrame | None = None,
                suffix: str = "") -> DataFrame:
     """Replace the three facts and publish the view; returns the view.
@@ -88,7 +75,8 @@ def build_view(spark: SparkSession, data_dir: str, store: TableStore, flows: Dat
                       .where(F.col("symbol") == price_jobs.MAIN_SYMBOL).select(*schemas.PRICE_COLUMNS))
     n = net_jobs.build_network_fact(spark, data_dir, f.select("day"), store, table=NETWORK_TABLE + suffix)
     view = store.publish_view(VIEW_NAME + suffix, VIEW_SQL.format(
-        flows=FLOWS_TABLE + suffix, network=NETWORK_TABLE + suffix, price=PRICE_TABLE + suffix))
+        flows=store.catalog_name(FLOWS_TABLE + suffix), network=store.catalog_name(NETWORK_TABLE + suffix),
+        price=store.catalog_name(PRICE_TABLE + suffix)))
     n_rows = view.count()
     log.info("view %s has %d rows", VIEW_NAME + suffix, n_rows)
     store.replace("liquidity_view_report" + suffix, spark.createDataFrame(
@@ -160,7 +148,7 @@ def view_df(spark: SparkSession, data_dir: str, flows: DataFrame | None = None)
     price = price_jobs.main_price(spark, data_dir)
     network, _ = net_jobs.network_sample(f.select("day"), tables.block_times(spark, data_dir),
                                          tables.block_responses(spark, data_dir))
-    return view_from_facts(f, network, price)
+    return spark.sql(VIEW_SQL, flows=f, network=network, price=price)
 
 
 def analysis_rows(spark: SparkSession, data_dir: str, flows: DataFrame | None = None) -> DataFrame:

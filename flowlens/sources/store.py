@@ -1,8 +1,9 @@
 """Output table store: versioned Parquet folders published through a commit log.
 
 Each write lands in a fresh folder ``<root>/<name>/v=<version>``; only after it
-has fully succeeded is the version appended to ``<root>/_commits`` and the
-name (re)registered in the session catalog.  Readers take the latest committed
+has fully succeeded is the version recorded in ``<root>/_commits``, in a folder
+of its own so that jobs may commit at once, and the name (re)registered in the
+session catalog, in a database that belongs to the root.  Readers take the latest committed
 version, so a build that stops part way never exposes rows of a partial run,
 and nothing written by an earlier run is ever deleted or overwritten.
 
@@ -34,6 +35,7 @@ _PARTS = T.StructType([
     T.StructField("name", T.StringType()),
     T.StructField("part", T.StringType()),
     T.StructField("attempt", T.StringType()),
+    T.StructField("covers", T.StringType()),
     T.StructField("committed_at", T.TimestampType()),
 ])
 
@@ -52,6 +54,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = prepare(spark)
         self.root = (root or warehouse_root(spark)).rstrip("/")
+        self.database = "flowlens_" + hashlib.sha1(self.root.encode()).hexdigest()[:12]
 
     @classmethod
     def for_input(cls, spark: SparkSession, data_dir: str) -> "TableStore":
@@ -93,8 +96,12 @@ class TableStore:
         self._commit(name, version, "csv")
         return path
 
+    def catalog_name(self, name: str) -> str:
+        """The name of a registered table or view of this store in the session catalog."""
+        return f"{self.database}.{name}"
+
     def latest_path(self, name: str) -> str | None:
-        log = self._log(f"{self.root}/_commits", _COMMITS)
+        log = self._log("_commits", _COMMITS)
         if log is None:
             return None
         row = (log.where(F.col("name") == name)
@@ -109,8 +116,9 @@ class TableStore:
 
     def publish_view(self, name: str, select_sql: str) -> DataFrame:
         """Create or replace a catalog view over registered tables."""
-        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {select_sql}")
-        return self.spark.table(name)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.catalog_name(name)} AS {select_sql}")
+        return self.spark.table(self.catalog_name(name))
 
     # -- partition-by-partition tables -------------------------------------------
     def write_partitions(self, name: str, df: DataFrame, part_col: str, attempt: str) -> None:
@@ -118,21 +126,24 @@ class TableStore:
         (df.write.mode("errorifexists").partitionBy(part_col)
            .parquet(f"{self.root}/{name}/attempt={attempt}"))
 
-    def commit_partitions(self, name: str, parts, attempt: str) -> None:
-        """Record that ``attempt`` holds the finished data of each value in ``parts``."""
+    def commit_partitions(self, name: str, parts, attempt: str, covers: dict | None = None) -> None:
+        """Record that ``attempt`` holds the finished data of each value in ``parts``.
+
+        ``covers`` may say of each value what input its data were made from.
+        """
         now = _now()
-        rows = [(name, str(p), attempt, now) for p in parts]
+        rows = [(name, str(p), attempt, (covers or {}).get(p), now) for p in parts]
         if rows:
-            self.spark.createDataFrame(rows, _PARTS).write.mode("append").parquet(f"{self.root}/_partitions")
+            self._record("_partitions", rows, _PARTS)
 
     def committed_partitions(self, name: str) -> DataFrame:
-        """(part, attempt) of the latest finished attempt of each partition value."""
-        log = self._log(f"{self.root}/_partitions", _PARTS)
+        """(part, attempt, covers) of the latest finished attempt of each partition value."""
+        log = self._log("_partitions", _PARTS)
         if log is None:
-            return self.spark.createDataFrame([], "part string, attempt string")
+            return self.spark.createDataFrame([], "part string, attempt string, covers string")
         latest = (log.where(F.col("name") == name).groupBy("part")
-                  .agg(F.max(F.struct("committed_at", "attempt")).alias("m")))
-        return latest.select("part", F.col("m.attempt").alias("attempt"))
+                  .agg(F.max(F.struct("committed_at", "attempt", "covers")).alias("m")))
+        return latest.select("part", "m.attempt", "m.covers")
 
     def read_partitions(self, name: str, part_col: str, schema: T.StructType) -> DataFrame:
         """Current rows: for each partition value, those of its latest finished attempt.
@@ -141,33 +152,45 @@ class TableStore:
         (part, attempt) list has one row per partition value, so it is broadcast
         and prunes the scan to the committed folders.
         """
-        committed = self.committed_partitions(name)
-        if committed.isEmpty():
+        committed = self.committed_partitions(name).select("part", "attempt")
+        attempts = sorted(r["attempt"] for r in committed.select("attempt").distinct().collect())
+        paths = [p for p in (f"{self.root}/{name}/attempt={a}" for a in attempts) if self._has_files(p)]
+        if not paths:
             return self.spark.createDataFrame([], schema)
         data = (self.spark.read.schema(T.StructType(
                     [f for f in schema.fields if f.name != part_col]
                     + [T.StructField("attempt", T.StringType()), T.StructField(part_col, T.StringType())]))
                 .option("basePath", f"{self.root}/{name}")
-                .parquet(f"{self.root}/{name}/attempt=*"))
+                .parquet(*paths))
         picked = data.join(F.broadcast(committed.withColumnRenamed("part", part_col)), [part_col, "attempt"], "left_semi")
         cast = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
         return picked.select(*cast)
 
     # -- internals ---------------------------------------------------------------
-    def _log(self, path: str, schema: T.StructType):
+    def _record(self, log: str, rows: list, schema: T.StructType) -> None:
+        self.spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{self.root}/{log}/{new_version()}")
+
+    def _has_files(self, path: str) -> bool:
+        """Whether an attempt wrote any partition; one without rows leaves an empty folder."""
+        folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        files = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return files.exists(folder) and any(s.isDirectory() for s in files.listStatus(folder))
+
+    def _log(self, log: str, schema: T.StructType):
         try:
-            return self.spark.read.schema(schema).parquet(path)
+            return self.spark.read.schema(schema).parquet(f"{self.root}/{log}/*")
         except Exception as exc:  # no log written yet
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return None
             raise
 
     def _commit(self, name: str, version: str, fmt: str) -> None:
-        self.spark.createDataFrame([(name, version, fmt, _now())], _COMMITS) \
-            .write.mode("append").parquet(f"{self.root}/_commits")
+        self._record("_commits", [(name, version, fmt, _now())], _COMMITS)
 
     def _register(self, name: str, path: str, partitioned: bool) -> None:
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
+        name = self.catalog_name(name)
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")  # an external table: its files stay
         self.spark.catalog.createTable(name, path=path, source="parquet")
         if partitioned:
             self.spark.catalog.recoverPartitions(name)

@@ -15,7 +15,7 @@ from flowlens.plans.backfill import SCHEMA as FLOWS_SCHEMA
 from flowlens.session import new_run_id
 from flowlens.sources import tables
 from flowlens.sources.store import TableStore
-from flowlens.streaming.common import checkpoint_for, read_stream, run_available, stream_id
+from flowlens.streaming.common import read_stream, run_available, start, stream_id
 
 TRACE_COLUMNS = ["block_time", "block_number", "tx_hash", "tx_index", "trace_address", "from", "to", "value",
                  "call_type", "success", "tx_success", "ingested_at"]
@@ -25,19 +25,14 @@ def trace_dedup_stream(spark: SparkSession, data_dir: str, store: TableStore | N
     """Forward each delivered trace once.
 
     Deduplication state is keyed by (tx_hash, trace_address) and kept for the
-    life of the stream, because a repeat may arrive at any later point; on a
-    cluster it belongs in the RocksDB state store, partitioned by key over the
-    executors.  The Parquet file sink plus checkpoint make output exactly once.
+    life of the stream, because a repeat may arrive at any later point.  The Parquet file sink plus checkpoint make output exactly once.
     """
     store = store or TableStore.for_input(spark, data_dir)
     job = stream_id("trace_dedup_stream", data_dir, store.root)
     sink = f"{store.root}/streams/{job}"
-    q = (read_stream(spark, data_dir, "traces").dropDuplicates(["tx_hash", "trace_address"])
-         .writeStream.format("parquet").option("path", sink)
-         .option("checkpointLocation", checkpoint_for(spark, job))
-         .trigger(availableNow=True).start())
-    run_available(q)
-    return spark.read.schema(schemas.TRACES).parquet(sink).select(*TRACE_COLUMNS)
+    once = read_stream(spark, data_dir, "traces").dropDuplicates(["tx_hash", "trace_address"])
+    run_available(start(once.writeStream.format("parquet").option("path", f"{sink}/traces"), sink))
+    return spark.read.schema(schemas.TRACES).parquet(f"{sink}/traces").select(*TRACE_COLUMNS)
 
 
 def exchange_flows_stream(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
@@ -71,9 +66,7 @@ def exchange_flows_stream(spark: SparkSession, data_dir: str, store: TableStore
             store.commit_partitions(table, days, attempt)
         rows.unpersist()
 
-    q = (daily.writeStream.outputMode("update").foreachBatch(upsert)
-         .option("checkpointLocation", checkpoint_for(spark, job)).trigger(availableNow=True).start())
-    run_available(q)
+    run_available(start(daily.writeStream.outputMode("update").foreachBatch(upsert), f"{store.root}/streams/{job}"))
     return store.read_partitions(table, "day", FLOWS_SCHEMA)
 
 
@@ -88,14 +81,12 @@ def block_metrics_stream(spark: SparkSession, data_dir: str, store: TableStore |
     metrics = B.with_block_time(valid, tables.block_times(spark, data_dir))
     sink = f"{store.root}/streams/{job}/metrics"
     rejects_sink = f"{store.root}/streams/{job}/rejects"
-    q1 = (metrics.writeStream.format("parquet").option("path", sink)
-          .option("checkpointLocation", checkpoint_for(spark, job, "metrics")).trigger(availableNow=True).start())
-    q2 = (decoded.where(F.col("reason").isNotNull()).select("response_id", "requested_number", "reason")
-          .writeStream.format("parquet").option("path", rejects_sink)
-          .option("checkpointLocation", checkpoint_for(spark, job, "rejects")).trigger(availableNow=True).start())
-    run_available(q1)
-    run_available(q2)
-    return spark.read.parquet(sink).select("number", "block_time", *B.METRIC_COLUMNS)
+    rejected = decoded.where(F.col("reason").isNotNull()).select("response_id", "requested_number", "reason")
+    queries = [start(rows.writeStream.format("parquet").option("path", f"{folder}/rows"), folder)
+               for rows, folder in ((metrics, sink), (rejected, rejects_sink))]
+    for query in queries:
+        run_available(query)
+    return spark.read.parquet(f"{sink}/rows").select("number", "block_time", *B.METRIC_COLUMNS)
 
 
 CLOSE_SCHEMA_COLUMNS = ["symbol", "day", "price_usd", "page_no", "fetched_at", "page_id", "position"]
@@ -124,7 +115,9 @@ def candle_close_upsert_stream(spark: SparkSession, data_dir: str, store: TableS
     def merge(batch: DataFrame, batch_id: int) -> None:
         attempt = f"b{batch_id:08d}_{new_run_id()}"
         batch = batch.cache()
-        C.page_rejects(batch).write.mode("append").parquet(f"{store.root}/streams/{job}/rejects")
+        # a batch that is tried again replaces its own rejects: readers take the latest attempt of each batch
+        store.write_partitions(f"streams/{job}/rejects", C.page_rejects(batch).withColumn("batch", F.lit(batch_id)), "batch", attempt)
+        store.commit_partitions(f"streams/{job}/rejects", [batch_id], attempt)
         new = C.explode_candles(batch).where(F.col("day").isNotNull()).select(
             "symbol", "day", F.col("close").alias("price_usd"), "page_no", "fetched_at", "page_id", "position")
         symbols = [r["symbol"] for r in new.select("symbol").distinct().collect()]
@@ -138,7 +131,5 @@ def candle_close_upsert_stream(spark: SparkSession, data_dir: str, store: TableS
             store.commit_partitions(table, symbols, attempt)
         batch.unpersist()
 
-    q = (read_stream(spark, data_dir, "kline_pages").writeStream.foreachBatch(merge)
-         .option("checkpointLocation", checkpoint_for(spark, job)).trigger(availableNow=True).start())
-    run_available(q)
+    run_available(start(read_stream(spark, data_dir, "kline_pages").writeStream.foreachBatch(merge), f"{store.root}/streams/{job}"))
     return store.read_partitions(table, "symbol", schema).select("symbol", "day", "price_usd")

@@ -148,3 +148,14 @@ def test_salted_fallback_join_flags_like_the_broadcast(spark, sf01):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "BroadcastHashJoin" not in plan
     assert sorted(fast) == sorted(rows)
+
+
+def test_amounts_just_below_a_whole_ether_sum_exactly(spark):
+    """The made-up amounts end in 18 nines, where a rounded quotient would gain an ether."""
+    from decimal import Decimal
+
+    from flowlens.functions.columns import wei_high, wei_low
+    amounts = [10 ** 18 - 1, 2 * 10 ** 18 - 1, 10 ** 38 - 1, 0]
+    df = spark.createDataFrame([(Decimal(a),) for a in amounts], "wei decimal(38,0)")
+    parts = df.select("wei", wei_high("wei").alias("high"), wei_low("wei").alias("low")).collect()
+    assert all(int(r["high"]) * 10 ** 18 + int(r["low"]) == int(r["wei"]) and r["low"] < 10 ** 18 for r in parts)

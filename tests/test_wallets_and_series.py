@@ -75,3 +75,19 @@ def test_regression_matches_numpy(spark, sf01):
     slope, intercept = np.polyfit(a["netflow_eth"], a["next_day_return"], 1)
     assert r["n"] == len(a) and r["slope"] == pytest.approx(slope) and r["intercept"] == pytest.approx(intercept)
     assert r["r2"] == pytest.approx(np.corrcoef(a["netflow_eth"], a["next_day_return"])[0, 1] ** 2)
+
+
+def test_deposit_addresses_pass_on_what_they_are_paid(spark, tmp_path):
+    """Made-up wallets: a deposit address empties itself into the exchange; a customer pays in ether of
+    their own, and another one also withdraws."""
+    from flowlens.jobs import wallets
+    from tests.rows import addr, label, labels_df, trace, traces_df
+    hot, deposit, customer, trader, friend = (addr(n) for n in range(1, 6))
+    ether = 10 ** 18
+    moves = [(friend, deposit, 2), (customer, deposit, 3), (deposit, hot, 5),
+             (friend, customer, 1), (customer, hot, 9), (friend, trader, 4), (trader, hot, 4), (hot, trader, 1)]
+    traces_df(spark, [trace(f"0x{n}", frm=a, to=b, value=str(v * ether)) for n, (a, b, v) in enumerate(moves)]) \
+        .write.parquet(f"{tmp_path}/traces.parquet")
+    labels_df(spark, [label(hot, "Kraken 1")]).write.parquet(f"{tmp_path}/address_labels.parquet")
+    found = wallets.deposit_address_clustering(spark, str(tmp_path)).collect()
+    assert [(r["address"], r["exchange"]) for r in found] == [(deposit, "kraken")]
