@@ -27,7 +27,7 @@ from flowlens.llm.suffixes import common_prefixes, suffix_order
 from flowlens.session import checkpoint_root
 
 LENGTH = 50
-_GRAM = 24                      # bytes per hashed string inside a string of LENGTH bytes
+_GRAM = 16                      # bytes per hashed string inside a string of LENGTH bytes
 _PER_STRING = LENGTH - _GRAM + 1
 _STEP = 1 << 17                 # bytes looked at in one go
 _MIX, _MIX2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
