@@ -38,12 +38,16 @@ def _base32(sha1: bytes) -> str:
 
 
 def segments(payload: bytes, limit: int):
-    """Cut a payload into pieces of at most ``limit`` bytes, none with or before a version line."""
+    """Cut a payload into pieces of about ``limit`` bytes, each ending inside the first version line it meets.
+
+    What stands before a piece in the file ends in a line end, so a version line
+    may also begin with the piece.
+    """
     at = 0
     while True:
         end = min(at + limit, len(payload))
-        line = payload.find(b"\n" + VERSION, at, end + len(VERSION))
-        if line >= 0:
+        line = at - 1 if payload.startswith(VERSION, at) else payload.find(b"\n" + VERSION, at, end + len(VERSION))
+        if line >= 0 or payload.startswith(VERSION, at):
             end = line + 3
         yield payload[at:end]
         at = end
