@@ -254,20 +254,23 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     Texts count as UTF-8 bytes, NULL as empty; shorter ones than LENGTH stay
     whole.  ``kept`` may begin or end inside a character.  Strings are judged on
     the input, not on what is left of earlier documents.  doc_ids are unique or
-    belong to equal rows, which do not remove each other; a row without one stays
-    whole.
+    belong to equal rows, which do not remove each other; a text without one stays
+    whole.  Other columns join at the end, by doc_id, so that only ids and texts
+    are shuffled for the search.
     """
     checkpoint_root(docs.sparkSession)
     spans = repeated_spans(docs.select("doc_id", "text")).select("doc_id", F.col("start").alias("_start"), F.col("end").alias("_end"))
-    joined = _of(docs, spans, "left").withColumn("_data", F.coalesce(F.col("text"), F.lit("")).cast("binary"))
+    joined = _of(docs.select("doc_id", "text"), spans, "left").withColumn("_data", F.coalesce(F.col("text"), F.lit("")).cast("binary"))
     no_int = F.array().cast("array<int>")
     froms = F.concat(F.array(F.lit(0)), F.coalesce("_end", no_int))
     tos = F.concat(F.coalesce("_start", no_int), F.array(F.octet_length("_data")))
     pieces = F.zip_with(froms, tos, lambda a, b: F.substring(F.col("_data"), a + 1, b - a))
     kept = F.when(F.col("_start").isNull(), F.col("_data")).otherwise(
         F.aggregate(pieces, F.lit(b""), lambda whole, piece: F.concat(whole, piece)))
-    return joined.withColumns({"kept": kept, "n_spans": F.coalesce(F.size("_start"), F.lit(0)).cast("long")}) \
-        .select(*docs.columns, "kept", "n_spans")
+    cleaned = joined.select("doc_id", "text", kept.alias("kept"), F.coalesce(F.size("_start"), F.lit(0)).cast("long").alias("n_spans"))
+    if set(docs.columns) > {"doc_id", "text"}:
+        cleaned = _of(cleaned, docs.drop("text").dropDuplicates(["doc_id"]), "left")
+    return cleaned.select(*docs.columns, "kept", "n_spans")
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
