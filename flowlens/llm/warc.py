@@ -62,7 +62,7 @@ def _record(kind: str, record_id: str, block: bytes, fields: list[tuple[str, obj
 
 
 def write_archive(pages: DataFrame, path: str, min_revisit_bytes: int = 0, segment_bytes: int = 1 << 20) -> None:
-    """pages(page_id, url, html) -> archive files in the new folder ``path``.
+    """pages(page_id, url, html) -> gzipped archive files in the new folder ``path``, one for each task.
 
     Of the pages with one payload of at least ``min_revisit_bytes`` bytes, that
     with the largest page_id is written as a response and the others as revisits
@@ -113,7 +113,7 @@ def write_archive(pages: DataFrame, path: str, min_revisit_bytes: int = 0, segme
         yield pd.DataFrame({"record": pending})
 
     (planned.select("page_id", "url", "html", "digest", "holder").mapInPandas(rows, "record binary")
-     .select(F.col("record").cast("string").alias("value")).write.option("lineSep", RECORD_END).text(path))
+     .select(F.col("record").cast("string").alias("value")).write.options(lineSep=RECORD_END, compression="gzip").text(path))
 
 
 def _parse(record: bytes) -> tuple[dict[str, str], bytes]:
