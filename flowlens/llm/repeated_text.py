@@ -206,11 +206,11 @@ def _merged(batches):
 def _of(docs: DataFrame, other: DataFrame, how: str) -> DataFrame:
     """docs with the columns of ``other``, one row per doc_id.
 
-    Null-safe, so that no join adds a filter of its own: all joins with the texts
-    then deal them out alike, and Spark shuffles them once.
+    Always a merge join on doc_id, so that all joins with the texts deal them out
+    alike, and Spark shuffles them once.
     """
     other = other.withColumnRenamed("doc_id", "_of")
-    return docs.join(other.hint("merge"), F.col("doc_id").eqNullSafe(F.col("_of")), how).drop("_of")
+    return docs.join(other.hint("merge"), F.col("doc_id") == F.col("_of"), how).drop("_of")
 
 
 def later_copies(docs: DataFrame) -> DataFrame:
@@ -226,13 +226,12 @@ def later_copies(docs: DataFrame) -> DataFrame:
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """docs(doc_id, text) -> (doc_id, start, end): arrays of the byte ranges to remove, in order, apart from each other.
 
-    Documents without any such range have no row.  Later copies of a whole text
+    No doc_id may be NULL.  Documents without any such range have no row.  Later copies of a whole text
     are known by its digest and take no part in the search.
     """
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text")
     copies = later_copies(docs).checkpoint()
-    # a text without an id counts as the last one here, and is never cut
-    originals = _of(docs, copies, "left").where("size is null").select(F.coalesce("doc_id", F.lit(2 ** 63 - 1)).alias("doc_id"), text)
+    originals = _of(docs, copies, "left").where("size is null").select("doc_id", text)
     around = Window.partitionBy("anchor")
     shared = (originals.mapInArrow(_text_anchors, "anchor long, doc_id long")
               .withColumn("low", F.min("doc_id").over(around)).withColumn("high", F.max("doc_id").over(around))
@@ -255,22 +254,25 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     whole.  ``kept`` may begin or end inside a character.  Strings are judged on
     the input, not on what is left of earlier documents.  doc_ids are unique or
     belong to equal rows, which do not remove each other; a text without one stays
-    whole.  Other columns join at the end, by doc_id, so that only ids and texts
-    are shuffled for the search.
+    whole and removes nothing.  Other columns join the spans first, so that texts
+    are shuffled once, for the search and for the cuts.
     """
     checkpoint_root(docs.sparkSession)
-    spans = repeated_spans(docs.select("doc_id", "text")).select("doc_id", F.col("start").alias("_start"), F.col("end").alias("_end"))
-    joined = _of(docs.select("doc_id", "text"), spans, "left").withColumn("_data", F.coalesce(F.col("text"), F.lit("")).cast("binary"))
+    data = F.coalesce(F.col("text"), F.lit("")).cast("binary")
+    known = docs.where("doc_id is not null")
+    texts = known.select("doc_id", "text")
+    found = repeated_spans(texts).select("doc_id", F.col("start").alias("_start"), F.col("end").alias("_end"))
+    if set(docs.columns) > {"doc_id", "text"}:
+        found = _of(known.drop("text").dropDuplicates(["doc_id"]), found, "left")
+    joined = _of(texts, found, "left").withColumn("_data", data)
     no_int = F.array().cast("array<int>")
     froms = F.concat(F.array(F.lit(0)), F.coalesce("_end", no_int))
     tos = F.concat(F.coalesce("_start", no_int), F.array(F.octet_length("_data")))
     pieces = F.zip_with(froms, tos, lambda a, b: F.substring(F.col("_data"), a + 1, b - a))
     kept = F.when(F.col("_start").isNull(), F.col("_data")).otherwise(
         F.aggregate(pieces, F.lit(b""), lambda whole, piece: F.concat(whole, piece)))
-    cleaned = joined.select("doc_id", "text", kept.alias("kept"), F.coalesce(F.size("_start"), F.lit(0)).cast("long").alias("n_spans"))
-    if set(docs.columns) > {"doc_id", "text"}:
-        cleaned = _of(cleaned, docs.drop("text").dropDuplicates(["doc_id"]), "left")
-    return cleaned.select(*docs.columns, "kept", "n_spans")
+    cleaned = joined.select(*docs.columns, kept.alias("kept"), F.coalesce(F.size("_start"), F.lit(0)).cast("long").alias("n_spans"))
+    return cleaned.union(docs.where("doc_id is null").select(*docs.columns, data.alias("kept"), F.lit(0).cast("long").alias("n_spans")))
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
