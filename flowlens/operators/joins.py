@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Largest lookup side, in rows, that is broadcast to every executor.  Address
@@ -22,29 +22,29 @@ def broadcast_if_small(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) ->
     return small, False
 
 
-def flag_members(big: DataFrame, big_key: str, members: DataFrame, member_key: str,
-                 flag: str, salt_buckets: int = 64, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Add boolean column ``flag``: whether ``big[big_key]`` is in ``members[member_key]``.
+def look_up(big: DataFrame, big_key: str, small: DataFrame, small_key: str, value: Column, name: str,
+            salt_buckets: int = 64, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Add column ``name``: ``value`` of the row of ``small`` whose key is ``big[big_key]``, else NULL.
 
-    ``members`` must hold each key once.  A small member set is broadcast, so
-    the big side is not shuffled at all; hot keys (one exchange wallet in a
-    tenth of all transfers) then cost nothing.  A large member set falls back
-    to a shuffle join whose keys are salted, so a hot key is spread over
-    ``salt_buckets`` tasks instead of landing in one.
+    ``small`` must hold each key once.  A small one is broadcast, so the big side
+    is not shuffled at all; hot keys (one exchange wallet in a tenth of all
+    transfers) then cost nothing.  A large one falls back to a shuffle join whose
+    keys are salted, so a hot key is spread over ``salt_buckets`` tasks instead of
+    landing in one.
     """
-    side = members.select(F.col(member_key).alias("_member_key")).withColumn(flag, F.lit(True))
-    side, is_broadcast = broadcast_if_small(side, max_rows)
+    side, is_broadcast = broadcast_if_small(small.select(F.col(small_key).alias("_key"), value.alias(name)), max_rows)
     if is_broadcast:
-        out = big.join(side, big[big_key] == side["_member_key"], "left")
-    else:
-        salted = side.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
-        # a hash of the whole row: deterministic, so a recomputed task after a
-        # lost executor routes every row exactly as before
-        probe = big.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]),
-                                               F.lit(salt_buckets)).cast("int"))
-        out = probe.join(
-            salted,
-            (probe[big_key] == salted["_member_key"]) & (probe["_salt"] == salted["_salt"]),
-            "left",
-        ).drop(probe["_salt"]).drop(salted["_salt"])
-    return out.drop("_member_key").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+        return big.join(side, F.col(big_key) == F.col("_key"), "left").drop("_key")
+    salted = side.withColumn("_side_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
+    # a hash of the whole row: deterministic, so a recomputed task after a
+    # lost executor routes every row exactly as before
+    probe = big.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salt_buckets)).cast("int"))
+    return probe.join(salted, (F.col(big_key) == F.col("_key")) & (F.col("_salt") == F.col("_side_salt")), "left") \
+        .drop("_key", "_salt", "_side_salt")
+
+
+def flag_members(big: DataFrame, big_key: str, members: DataFrame, member_key: str,
+                 flag: str, salt_buckets: int = 64, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Add boolean column ``flag``: whether ``big[big_key]`` is in ``members[member_key]``, which holds each key once."""
+    out = look_up(big, big_key, members, member_key, F.lit(True), flag, salt_buckets, max_rows)
+    return out.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))

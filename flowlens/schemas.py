@@ -69,8 +69,21 @@ QUERY_EXECUTIONS = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
+CHAIN_TRACES = T.StructType([
+    T.StructField("chain", T.StringType()),
+    T.StructField("block_time", T.TimestampType()),
+    T.StructField("tx_hash", T.StringType()),
+    T.StructField("trace_address", T.StringType()),
+    T.StructField("from", T.StringType()),
+    T.StructField("to", T.StringType()),
+    T.StructField("value", T.StringType()),
+    T.StructField("success", T.BooleanType()),
+    T.StructField("ingested_at", T.TimestampType()),
+])
+
 RAW_TABLES = {
     "traces": TRACES,
+    "chain_traces": CHAIN_TRACES,
     "address_labels": ADDRESS_LABELS,
     "block_times": BLOCK_TIMES,
     "block_responses": BLOCK_RESPONSES,

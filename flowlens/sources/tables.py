@@ -55,6 +55,10 @@ def traces(spark, data_dir):
     return read_raw(spark, data_dir, "traces")
 
 
+def chain_traces(spark, data_dir):
+    return read_raw(spark, data_dir, "chain_traces")
+
+
 def address_labels(spark, data_dir):
     return read_raw(spark, data_dir, "address_labels")
 
