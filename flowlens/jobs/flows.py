@@ -86,14 +86,18 @@ def exchange_flows_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
         "week_start", "eth_inflow", "eth_outflow", "netflow_eth", "n_days")
 
 
-def exchange_flows_by_exchange_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily flows per exchange brand (brand of the exchange-side address)."""
+def flow_parts_by_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact sums of each day and exchange brand (brand of the exchange-side address), in whole ether and remainders."""
     brands = L.address_exchange(tables.address_labels(spark, data_dir))
     # summed per wallet first: a hot wallet meets its brand as one row a day
     per_wallet = transfers(spark, data_dir).groupBy("day", F.col("exchange_address").alias("address")).agg(*X.flow_sum_columns())
     parts = ["_in_hi", "_in_lo", "_out_hi", "_out_lo"]
-    per_brand = per_wallet.join(brands, "address").groupBy("day", "exchange").agg(*[F.sum(c).alias(c) for c in parts])
-    return X.finish_flows(per_brand, ["day", "exchange"])
+    return per_wallet.join(brands, "address").groupBy("day", "exchange").agg(*[F.sum(c).alias(c) for c in parts])
+
+
+def exchange_flows_by_exchange_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily flows per exchange brand."""
+    return X.finish_flows(flow_parts_by_exchange(spark, data_dir), ["day", "exchange"])
 
 
 def exchange_share_daily(spark: SparkSession, data_dir: str) -> DataFrame:
