@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.functions.columns import day_of, hour_of
@@ -61,6 +61,14 @@ def block_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return blocks.block_rejects(tables.block_responses(spark, data_dir))
 
 
+def network_columns() -> list[Column]:
+    """The network row of a day, from its sampled block and that block's metrics."""
+    return [F.col("day"), F.col("block_number").alias("sample_block_number"),
+            F.col("tx_count").alias("block_tx_count"), F.col("gas_used").alias("block_gas_used"),
+            F.col("gas_limit").alias("block_gas_limit"), F.col("gas_used_ratio").alias("block_gas_used_ratio"),
+            F.col("base_fee_gwei").alias("block_base_fee_gwei")]
+
+
 def network_sample(calendar: DataFrame, block_times: DataFrame, responses: DataFrame,
                    hour: int = DEFAULT_HOUR) -> tuple[DataFrame, DataFrame]:
     """(network row per calendar day, rejected days with their block number).
@@ -76,11 +84,7 @@ def network_sample(calendar: DataFrame, block_times: DataFrame, responses: DataF
     decoded = blocks.decode_responses(responses.where(F.col("requested_number").isin(wanted)))
     metrics = blocks.valid_block_metrics(decoded)
     joined = sample.join(metrics, sample["block_number"] == metrics["number"], "left").checkpoint()
-    good = joined.where(F.col("number").isNotNull()).select(
-        "day", F.col("block_number").alias("sample_block_number"),
-        F.col("tx_count").alias("block_tx_count"), F.col("gas_used").alias("block_gas_used"),
-        F.col("gas_limit").alias("block_gas_limit"), F.col("gas_used_ratio").alias("block_gas_used_ratio"),
-        F.col("base_fee_gwei").alias("block_base_fee_gwei"))
+    good = joined.where(F.col("number").isNotNull()).select(*network_columns())
     bad = joined.where(F.col("number").isNull()).select("day", "block_number")
     return good, bad
 

@@ -78,12 +78,17 @@ def exchange_flows_merge_upsert(spark: SparkSession, data_dir: str, store: Table
         store.commit_partitions(SUMS, pending, attempt, covers)
     sums = store.read_partitions(SUMS, "delivery", _SUMS).groupBy("day").agg(*[F.sum(c).alias(c) for c in _PARTS])
     flows = X.finish_flows(sums, ["day"]).select(*SCHEMA.fieldNames())
-    table = store.read_partitions(TABLE, "day", SCHEMA)
-    changed = flows.exceptAll(table)
-    gone = table.join(flows, "day", "left_anti")
+    return write_changed_days(store, TABLE, flows, SCHEMA)
+
+
+def write_changed_days(store: TableStore, name: str, rows: DataFrame, schema: T.StructType) -> DataFrame:
+    """Bring a table with one row per day to ``rows``, writing only the days that differ; return the table."""
+    table = store.read_partitions(name, "day", schema)
+    changed = rows.exceptAll(table)
+    gone = table.join(rows, "day", "left_anti")
     days = [r["day"] for r in changed.select("day").union(gone.select("day")).collect()]
     if days:
         attempt = new_run_id()
-        store.write_partitions(TABLE, changed, "day", attempt)
-        store.commit_partitions(TABLE, days, attempt)
-    return store.read_partitions(TABLE, "day", SCHEMA)
+        store.write_partitions(name, changed, "day", attempt)
+        store.commit_partitions(name, days, attempt)
+    return store.read_partitions(name, "day", schema)
