@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowlens.functions.columns import eth_from_parts, hour_of, week_start, wei_high, wei_low
+from flowlens.functions.columns import EXCHANGE_TERMS, eth_from_parts, hour_of, week_start, wei_high, wei_low
 from flowlens.jobs.common import exchange_set, transfers
 from flowlens.operators import labels as L
 from flowlens.operators import transfers as X
@@ -51,25 +51,26 @@ def window_bounds(as_of=DEFAULT_AS_OF, days: int = DEFAULT_DAYS):
     return as_of - dt.timedelta(days=days), as_of
 
 
-def daily_flows_df(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, days: int = DEFAULT_DAYS) -> DataFrame:
+def daily_flows_df(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, days: int = DEFAULT_DAYS,
+                   terms=EXCHANGE_TERMS) -> DataFrame:
     """The trailing-window daily flows as a lazy DataFrame (no table written)."""
     start, end = window_bounds(as_of, days)
-    return X.daily_flows(tables.traces(spark, data_dir), exchange_set(spark, data_dir), start, end)
+    return X.daily_flows(tables.traces(spark, data_dir), exchange_set(spark, data_dir, terms=terms), start, end)
 
 
 def exchange_flows_daily(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, days: int = DEFAULT_DAYS,
-                         store: TableStore | None = None) -> DataFrame:
+                         store: TableStore | None = None, terms=EXCHANGE_TERMS) -> DataFrame:
     """Daily ether inflow, outflow and netflow of exchanges over ``days`` days ending at ``as_of``.
 
-    Replaces the fact table ``fact_cex_eth_flows`` and returns it.
+    ``terms`` are the exchange names looked for in the labels.  Replaces the fact table ``fact_cex_eth_flows`` and returns it.
     """
     store = store or TableStore.for_input(spark, data_dir)
-    return store.replace("fact_cex_eth_flows", daily_flows_df(spark, data_dir, as_of, days))
+    return store.replace("fact_cex_eth_flows", daily_flows_df(spark, data_dir, as_of, days, terms))
 
 
-def all_days_flows_df(spark: SparkSession, data_dir: str) -> DataFrame:
+def all_days_flows_df(spark: SparkSession, data_dir: str, terms=EXCHANGE_TERMS) -> DataFrame:
     """Daily flows over the whole trace history (no time window)."""
-    return X.daily_flows(tables.traces(spark, data_dir), exchange_set(spark, data_dir))
+    return X.daily_flows(tables.traces(spark, data_dir), exchange_set(spark, data_dir, terms=terms))
 
 
 def exchange_flows_hourly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,7 @@ from flowlens.operators import candles as K
 from flowlens.operators import reports as R
 from flowlens.operators import series as S
 from flowlens.operators import transfers as X
+from flowlens.operators.joins import flag_members
 from flowlens.plans import warehouse as W
 from flowlens.sources import files, tables
 from flowlens.sources.store import TableStore
@@ -57,9 +58,9 @@ def read_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the analysis table as CSV and read the file back with declared types."""
     store = _store(spark, data_dir)
-    path = store.write_csv("analysis_export", W.analysis_rows(spark, data_dir).coalesce(1).sortWithinPartitions("day"))
-    schema = W.analysis_rows(spark, data_dir).schema
-    return files.read_csv(spark, path, schema)
+    rows = W.analysis_rows(spark, data_dir)
+    path = store.write_csv("analysis_export", rows.coalesce(1).sortWithinPartitions("day"))
+    return files.read_csv(spark, path, rows.schema)
 
 
 def read_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,15 +139,13 @@ def require_input(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- joins -----------------------------------------------------------------------------------
 def member_semi_join(spark: SparkSession, data_dir: str) -> DataFrame:
     cand = X.counted_candidates(tables.traces(spark, data_dir))
-    cex = F.broadcast(exchange_set(spark, data_dir))
-    return cand.join(cex, cand["to_address"] == cex["address"], "left_semi")
+    return flag_members(cand, "to_address", exchange_set(spark, data_dir), "address", "_member").where("_member").drop("_member")
 
 
 def member_anti_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counted transfers into exchanges whose sender is outside the set (both endpoints non-null)."""
     inbound = member_semi_join(spark, data_dir)
-    cex = F.broadcast(exchange_set(spark, data_dir))
-    return inbound.join(cex, inbound["from_address"] == cex["address"], "left_anti")
+    return flag_members(inbound, "from_address", exchange_set(spark, data_dir), "address", "_member").where("not _member").drop("_member")
 
 
 def _one_side(spark, data_dir, direction):

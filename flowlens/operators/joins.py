@@ -28,17 +28,22 @@ def look_up(big: DataFrame, big_key: str, small: DataFrame, small_key: str, valu
 
     ``small`` must hold each key once.  A small one is broadcast, so the big side
     is not shuffled at all; hot keys (one exchange wallet in a tenth of all
-    transfers) then cost nothing.  A large one falls back to a shuffle join whose
-    keys are salted, so a hot key is spread over ``salt_buckets`` tasks instead of
-    landing in one.
+    transfers) then cost nothing.  A large one falls back to a shuffle join, in
+    which each hot key is salted and so spread over ``salt_buckets`` tasks instead
+    of landing in one.  A key is hot if it has over a thousandth of all rows, so
+    there are fewer than a thousand.
     """
     side, is_broadcast = broadcast_if_small(small.select(F.col(small_key).alias("_key"), value.alias(name)), max_rows)
     if is_broadcast:
         return big.join(side, F.col(big_key) == F.col("_key"), "left").drop("_key")
-    salted = side.withColumn("_side_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
+    often = F.lit(big.count() / 1000)
+    hot = [r[0] for r in big.where(F.col(big_key).isNotNull()).groupBy(big_key).count().where(F.col("count") > often).collect()]
+    salted = side.withColumn("_side_salt", F.explode(F.sequence(
+        F.lit(0), F.when(F.col("_key").isin(hot), salt_buckets - 1).otherwise(0))))
     # a hash of the whole row: deterministic, so a recomputed task after a
     # lost executor routes every row exactly as before
-    probe = big.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salt_buckets)).cast("int"))
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salt_buckets)).cast("int")
+    probe = big.withColumn("_salt", F.when(F.col(big_key).isin(hot) | F.col(big_key).isNull(), spread).otherwise(0))
     return probe.join(salted, (F.col(big_key) == F.col("_key")) & (F.col("_salt") == F.col("_side_salt")), "left") \
         .drop("_key", "_salt", "_side_salt")
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flowlens.functions.columns import day_of
+from flowlens.functions.columns import EXCHANGE_TERMS, day_of
 from flowlens.jobs.common import exchange_set
 from flowlens.operators import transfers as X
 from flowlens.session import new_run_id
@@ -58,11 +58,11 @@ def run_batch(traces: DataFrame, cex: DataFrame, days: list[dt.date]) -> DataFra
 
 
 def exchange_flows_backfill(spark: SparkSession, data_dir: str, batch_days: int = 31,
-                            store: TableStore | None = None) -> DataFrame:
+                            store: TableStore | None = None, terms=EXCHANGE_TERMS) -> DataFrame:
     """Compute every day that is missing or has changed, then return the whole table."""
     store = store or TableStore.for_input(spark, data_dir)
     traces = tables.traces(spark, data_dir)
-    cex = exchange_set(spark, data_dir)
+    cex = exchange_set(spark, data_dir, terms=terms)
     finished = {r["part"]: r["covers"] for r in store.committed_partitions(TABLE).collect()}
     covers = delivered(traces, "block_time", set_fingerprint(cex))
     pending = sorted(d for d in covers if finished.get(d.isoformat()) != covers[d])

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flowlens.functions.columns import day_of
+from flowlens.functions.columns import EXCHANGE_TERMS, day_of
 from flowlens.jobs.common import exchange_set
 from flowlens.operators import transfers as X
 from flowlens.plans.backfill import SCHEMA, delivered, set_fingerprint
@@ -59,11 +59,12 @@ def delivered_transfers(traces: DataFrame, cex: DataFrame, deliveries: list[dt.d
             .agg(F.min("delivery").alias("delivery")).select(*_TRANSFERS.fieldNames()))
 
 
-def exchange_flows_merge_upsert(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+def exchange_flows_merge_upsert(spark: SparkSession, data_dir: str, store: TableStore | None = None,
+                                terms=EXCHANGE_TERMS) -> DataFrame:
     """Apply every delivery that is new or has grown; return the table."""
     store = store or TableStore.for_input(spark, data_dir)
     traces = tables.traces(spark, data_dir)
-    cex = exchange_set(spark, data_dir)
+    cex = exchange_set(spark, data_dir, terms=terms)
     applied = {r["part"]: r["covers"] for r in store.committed_partitions(SUMS).collect()}
     covers = delivered(traces, "ingested_at", set_fingerprint(cex))
     pending = sorted(d for d in covers if applied.get(d.isoformat()) != covers[d])
