@@ -171,9 +171,17 @@ def _repeats(batches):
         stretch = np.searchsorted(ends, at, side="right") - 1
         breaks = np.concatenate([[True], (at[1:] != at[:-1] + 1) | (stretch[1:] != stretch[:-1])]) if len(at) else np.zeros(0, bool)
         begin, last = at[breaks], at[np.append(breaks[1:], True)] if len(at) else at
-        row = compared[stretch[breaks]]
-        shift = starts[row] - ends[stretch[breaks]]
-        out.append((docs[row], begin + shift, last + shift + LENGTH))
+        # a span holds wherever its document has that stretch
+        stretch = stretch[breaks]
+        places = np.nonzero(~whole)[0]
+        places = places[np.argsort(variant[places], kind="stable")]
+        held = np.bincount(variant[places], minlength=len(firsts))
+        which = variant[compared[stretch]]
+        times = held[which]
+        span = np.repeat(np.arange(len(which)), times)
+        row = places[np.arange(len(span)) + np.repeat((np.cumsum(held) - held)[which] - (np.cumsum(times) - times), times)]
+        shift = starts[row] - ends[stretch[span]]
+        out.append((docs[row], begin[span] + shift, last[span] + shift + LENGTH))
         # the last anchor may go on in the next batch
         keep = np.nonzero(has_string & (anchor == goes_on))[0]
         strings, held = _string_table(text, keep), first[keep]

@@ -214,6 +214,21 @@ def test_repeated_passages_equal_a_plain_search(spark, docs, texts, rows_per_bat
     assert {i: bytes(r["kept"]) for i, r in got.items()} == _plain_removal(texts)
 
 
+@pytest.mark.parametrize("rows_per_batch", [10_000, 7])
+def test_passages_go_wherever_a_later_document_repeats_them(spark, rows_per_batch):
+    """Invented texts: a line of the first document comes several times in later ones, in equal surroundings."""
+    rng = random.Random(8)
+    line, around = _text(rng, 9)[:60], [_text(rng, 12) for _ in range(6)]
+    texts = {1: around[0] + line + around[1], 2: (around[2] + line + around[3]) * 2, 3: (around[4] + line + around[5]) * 9}
+    df = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows_per_batch)
+    try:
+        got = _by_id(repeated_text.remove_repeats(df))
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert {i: bytes(r["kept"]) for i, r in got.items()} == _plain_removal(texts)
+
+
 def test_top_k_equals_a_full_comparison(spark):
     rng = np.random.default_rng(2)
     vectors = {i: v.tolist() for i, v in enumerate(rng.integers(-40, 40, (300, 9)).astype(float))}
