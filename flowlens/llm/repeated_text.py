@@ -13,10 +13,16 @@ not scale, so equal strings are first brought together:
   prefixes of LENGTH bytes show the equal strings and the first document of
   each.  An anchor that goes on in the next shard is merged by binary search in
   the sorted strings seen so far.
+* A phrase that stands in very many documents would give one task too much to
+  hold.  A sample of the documents shows such common anchors beforehand, and the
+  strings around them are grouped one by one instead.  The sample only decides
+  how a string is compared, never whether.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -30,6 +36,8 @@ LENGTH = 50
 _GRAM = 16                      # bytes per hashed string inside a string of LENGTH bytes
 _PER_STRING = LENGTH - _GRAM + 1
 _STEP = 1 << 17                 # bytes looked at in one go
+_SAMPLE = 64                    # one document in so many is searched for common anchors
+_COMMON = 512                   # places in the sample that make an anchor common: about 32,000 in all, or 70 MB of strings
 _MIX, _MIX2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
@@ -75,8 +83,58 @@ def _runs(data: np.ndarray, offsets: np.ndarray):
         yield anchors[runs].astype(np.int64), text, low + runs - offsets[text], counts
 
 
-def _text_anchors(batches):
-    """(anchor, doc_id) of all strings of the texts; an anchor that comes again soon is left out."""
+def _anchor_places(batches):
+    """(anchor, places, low, high): how often an anchor comes in a part of the texts, and the range of its doc_ids."""
+    for batch in batches:
+        if not len(batch):
+            continue
+        ids = batch.column("doc_id").to_numpy()
+        for anchors, text, _, _ in _runs(*_strings(batch.column("text"))):
+            order = np.lexsort((ids[text], anchors))
+            anchors, docs = anchors[order], ids[text[order]]
+            ends = np.nonzero(np.append(anchors[1:] != anchors[:-1], [True] * (len(anchors) > 0)))[0]
+            begins = np.concatenate([[0], ends[:-1] + 1])[:len(ends)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (anchors[ends], ends - begins + 1, docs[begins], docs[ends])],
+                                             names=["anchor", "places", "low", "high"])
+
+
+def common_anchors(texts: DataFrame) -> np.ndarray:
+    """The anchors, sorted, that come too often in texts(doc_id, text) for one task to hold all strings around them."""
+    sample = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(_SAMPLE)) == 0)
+    found = (sample.mapInArrow(_anchor_places, "anchor long, places long, low long, high long").groupBy("anchor")
+             .agg(F.sum("places").alias("places"), F.min("low").alias("low"), F.max("high").alias("high"))
+             .where((F.col("places") >= _COMMON) & (F.col("low") < F.col("high"))).select("anchor").collect())
+    return np.sort(np.array([r["anchor"] for r in found], dtype=np.int64))
+
+
+def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which values are in ``known``, which is sorted."""
+    if not len(known):
+        return np.zeros(len(values), dtype=bool)
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+
+
+def _common_strings(batches, common: np.ndarray):
+    """(string, doc_id, start) of each string whose anchor is common."""
+    for batch in batches:
+        if not len(batch):
+            continue
+        ids = batch.column("doc_id").to_numpy()
+        data, offsets = _strings(batch.column("text"))
+        for anchors, text, starts, counts in _runs(data, offsets):
+            found = _among(anchors, common)
+            text, starts, counts = text[found], starts[found], counts[found]
+            owner = np.repeat(text, counts)
+            starts = np.arange(len(owner)) + np.repeat(starts - (np.cumsum(counts) - counts), counts)
+            strings, ends = _gather(data, offsets[owner] + starts, np.full(len(owner), LENGTH))
+            yield pa.RecordBatch.from_arrays([
+                pa.Array.from_buffers(pa.binary(), len(owner), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(strings)]),
+                pa.array(ids[owner]), pa.array(starts.astype(np.int32)),
+            ], names=["string", "doc_id", "start"])
+
+
+def _text_anchors(batches, common: np.ndarray):
+    """(anchor, doc_id) of all strings of the texts but those with common anchors; one that comes again soon is left out."""
     for batch in batches:
         if not len(batch):
             continue
@@ -85,6 +143,7 @@ def _text_anchors(batches):
             order = np.lexsort((anchors, text))
             anchors, text = anchors[order], text[order]
             new = np.concatenate([[True], (anchors[1:] != anchors[:-1]) | (text[1:] != text[:-1])])[:len(text)]
+            new &= ~_among(anchors, common)
             yield pa.RecordBatch.from_arrays([pa.array(anchors[new]), pa.array(ids[text[new]])], names=["anchor", "doc_id"])
 
 
@@ -231,6 +290,28 @@ def later_copies(docs: DataFrame) -> DataFrame:
             .groupBy("doc_id").agg(F.max("size").alias("size")))
 
 
+def _merged_by(spans: DataFrame, *keys: str) -> DataFrame:
+    """spans(doc_id, start, end, ...) -> (doc_id, start, end): arrays of spans without overlaps, per document and ``keys``."""
+    return (spans.groupBy("doc_id", *keys).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+            .select("doc_id", "spans.start", "spans.end")
+            .mapInArrow(_merged, "doc_id long, start array<int>, end array<int>"))
+
+
+def _common_spans(texts: DataFrame, common: np.ndarray) -> DataFrame:
+    """(doc_id, start, end) of the strings with common anchors that an earlier document has.
+
+    The first document of each string comes from partial aggregates, so even a
+    string that stands in most documents does not meet in one task.
+    """
+    strings = texts.mapInArrow(partial(_common_strings, common=common), "string binary, doc_id long, start int")
+    firsts = (strings.groupBy(F.col("string").alias("shared")).agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+              .where("low < high").select("shared", "low"))
+    later = strings.join(firsts, F.col("string") == F.col("shared")).where("doc_id > low")
+    spans = later.select("doc_id", "start", (F.col("start") + LENGTH).alias("end"), F.shiftright("start", 12).alias("part"))
+    return (_merged_by(spans, "part").select("doc_id", F.explode(F.arrays_zip("start", "end")).alias("span"))
+            .select("doc_id", "span.start", "span.end"))
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """docs(doc_id, text) -> (doc_id, start, end): arrays of the byte ranges to remove, in order, apart from each other.
 
@@ -240,8 +321,10 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text")
     copies = later_copies(docs).checkpoint()
     originals = _of(docs, copies, "left").where("size is null").select("doc_id", text)
+    common = common_anchors(originals)
+    # which documents share an anchor; groups are small, as common anchors are left out
     around = Window.partitionBy("anchor")
-    shared = (originals.mapInArrow(_text_anchors, "anchor long, doc_id long")
+    shared = (originals.mapInArrow(partial(_text_anchors, common=common), "anchor long, doc_id long")
               .withColumn("low", F.min("doc_id").over(around)).withColumn("high", F.max("doc_id").over(around))
               .where("low < high").groupBy("doc_id").agg(F.collect_list("anchor").alias("shared")))
     spans = (_of(docs, shared, "inner").select("doc_id", text, "shared")
@@ -250,9 +333,9 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
              .withColumn("digest", F.xxhash64("stretch"))
              .mapInArrow(_repeats, "doc_id long, start int, end int")
              .union(copies.select("doc_id", F.lit(0), "size")))
-    return (spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
-            .select("doc_id", "spans.start", "spans.end")
-            .mapInArrow(_merged, "doc_id long, start array<int>, end array<int>"))
+    if len(common):
+        spans = spans.union(_common_spans(originals, common))
+    return _merged_by(spans)
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -229,6 +230,22 @@ def test_passages_go_wherever_a_later_document_repeats_them(spark, rows_per_batc
     assert {i: bytes(r["kept"]) for i, r in got.items()} == _plain_removal(texts)
 
 
+def test_strings_around_a_common_phrase_do_not_meet_in_one_task(spark, texts, monkeypatch):
+    """Invented texts: one phrase in many surroundings, some of them shared."""
+    rng = random.Random(4)
+    phrase, around = "a phrase that stands in every text", [_text(rng, 12) for _ in range(9)]
+    many = texts | {i: rng.choice(around) + phrase + rng.choice(around) for i in range(100, 160)}
+    df = spark.createDataFrame(list(many.items()), "doc_id long, text string").repartition(3)
+    monkeypatch.setattr(repeated_text, "_SAMPLE", 1)
+    monkeypatch.setattr(repeated_text, "_COMMON", 20)
+    common = repeated_text.common_anchors(df.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text")))
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(many), "text": [(t or "").encode() for t in many.values()]})
+    grouped = Counter(a for found in repeated_text._text_anchors([batch], common) for a in found.column("anchor").to_pylist())
+    assert len(common) and max(grouped.values()) < 20
+    got = _by_id(repeated_text.remove_repeats(df))
+    assert {i: bytes(r["kept"]) for i, r in got.items()} == _plain_removal(many)
+
+
 def test_top_k_equals_a_full_comparison(spark):
     rng = np.random.default_rng(2)
     vectors = {i: v.tolist() for i, v in enumerate(rng.integers(-40, 40, (300, 9)).astype(float))}
