@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import corpus_pipeline
+from flowlens.llm import mixing
 
 
 def test_stages_hand_on_documents_and_take_effect(spark, tmp_path):
@@ -24,3 +26,25 @@ def test_stages_hand_on_documents_and_take_effect(spark, tmp_path):
         if name == "near duplicates":
             assert {r["doc_id"] for r in docs.collect()} >= set(range(10)) and docs.where("doc_id in (10, 12, 13, 14)").isEmpty()
     assert {r["doc_id"] for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} <= set(range(12))
+
+
+def test_stages_take_repeated_rows_and_documents_without_an_id(spark, tmp_path):
+    """Invented texts: two documents come three times, and four rows have no id, two of them equal."""
+    rng = random.Random(12)
+    texts = [" ".join(f"w{rng.randint(0, 999)}" for _ in range(100)) for _ in range(9)]
+    rows = [(i if i < 6 else None, t, "en", "a", len(t)) for i, t in enumerate(texts)]
+    rows += [rows[0], rows[0], rows[1], rows[1], rows[8]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").repartition(3).checkpoint()
+    spark.createDataFrame([(i, 1, 0) for i in range(20)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+
+    def counts(df):
+        return Counter((r["doc_id"], r["text"]) for r in df.collect())
+
+    everything = counts(docs)
+    assert counts(corpus_pipeline.keep_good(spark, docs, str(tmp_path))) == everything
+    assert counts(corpus_pipeline.keep_one_of_near_duplicates(spark, docs, str(tmp_path))) == Counter(set(everything))
+    assert sum(counts(corpus_pipeline.cut_repeated_passages(spark, docs, str(tmp_path))).values()) == len(rows)
+    taken = mixing.mix_sources(docs).agg({"copies": "sum"}).first()[0]
+    mixed = counts(corpus_pipeline.mix_sources(spark, docs, str(tmp_path)))
+    assert sum(mixed.values()) == taken and all(n <= 2 * everything[row] for row, n in mixed.items())
+    assert corpus_pipeline.pack(spark, docs, str(tmp_path)).count() == len(rows)
