@@ -26,19 +26,19 @@ _KEY = ["depth", "high", "low"]         # a node: its depth and the hash of its
 _MAX_LOOKUP_ROWS = 500_000              # parents that are broadcast; more are joined by a shuffle
 
 
-def _up_to_here(placed: DataFrame, order: list[str], combine, value: str, join, name: str) -> DataFrame:
-    """Add ``name``: ``value`` combined over the conversation's turns up to this one.
+def _up_to_here(placed: DataFrame, order: list[str], combine, names: dict[str, str], join) -> DataFrame:
+    """Add a column for each of ``names``: the one it is named for, combined over the conversation's turns up to this one.
 
     Each range is combined on its own and then joined with what the ranges before it have.
     """
     earlier = Window.partitionBy("conv_id").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    before = (placed.groupBy("conv_id", "_range").agg(combine(value).alias("_part"))
+    before = (placed.groupBy("conv_id", "_range").agg(*[combine(value).alias(f"_part_{name}") for value, name in names.items()])
               .select(F.col("conv_id").alias("_conv"), F.col("_range").alias("_at"),
-                      F.coalesce(combine("_part").over(earlier), F.lit(0)).alias("_before")))
+                      *[F.coalesce(combine(f"_part_{name}").over(earlier), F.lit(0)).alias(f"_before_{name}") for name in names.values()]))
     within = Window.partitionBy("conv_id", "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return (placed.withColumn(name, combine(value).over(within))
-            .join(before, F.col("conv_id").eqNullSafe(F.col("_conv")) & (F.col("_range") == F.col("_at")))
-            .withColumn(name, join(F.col(name), F.col("_before"))).drop("_conv", "_at", "_before"))
+    here = placed.select("*", *[combine(value).over(within).alias(f"_here_{name}") for value, name in names.items()])
+    return (here.join(before, F.col("conv_id").eqNullSafe(F.col("_conv")) & (F.col("_range") == F.col("_at")))
+            .select(*placed.columns, *[join(F.col(f"_here_{name}"), F.col(f"_before_{name}")).alias(name) for name in names.values()]))
 
 
 def _hashed_turns(turns: DataFrame) -> DataFrame:
@@ -54,14 +54,9 @@ def _hashed_turns(turns: DataFrame) -> DataFrame:
     order = ["turn", "role", "high", "low"]
     placed = (rows.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), "conv_id", *order)
               .withColumn("_range", F.spark_partition_id()).checkpoint())
-    numbered = _up_to_here(placed, order, F.sum, "one", lambda a, b: a + b, "depth")
-    for part in ("high", "low"):
-        numbered = numbered.withColumn(f"tag_{part}", F.xxhash64("depth", part))
-    tagged = numbered.checkpoint()
-    for part in ("high", "low"):
-        tagged = _up_to_here(tagged, ["depth"], F.bit_xor, f"tag_{part}", lambda a, b: a.bitwiseXOR(b), f"prefix_{part}")
-    return tagged.select("conv_id", "depth", "tag_high", "tag_low", F.col("prefix_high").alias("high"),
-                         F.col("prefix_low").alias("low"), "size").checkpoint()
+    tagged = (_up_to_here(placed, order, F.sum, {"one": "depth"}, lambda a, b: a + b)
+              .select("conv_id", "_range", "depth", "size", *[F.xxhash64("depth", part).alias(f"tag_{part}") for part in ("high", "low")]).checkpoint())
+    return _up_to_here(tagged, ["depth"], F.bit_xor, {"tag_high": "high", "tag_low": "low"}, lambda a, b: a.bitwiseXOR(b)).drop("_range").checkpoint()
 
 
 def list_checksums(members: DataFrame, keys: list[str], value: str) -> DataFrame:
