@@ -11,8 +11,9 @@ from itertools import repeat
 
 import numpy as np
 
-_MOST_WORDS = 1 << 19       # words remembered by a Python worker; then it starts anew
+_MOST_WORDS = 1 << 20       # words remembered by a Python worker, some 200 bytes each; then it forgets rare ones
 _MARK = "\x01"              # stands between words that are encoded together
+_SYMBOLS = "".join(c for c in map(chr, range(33, 127)) if not c.isalnum() and c != "'")
 
 
 class WordTokenizer:
@@ -26,50 +27,83 @@ class WordTokenizer:
         if self._tokenizer.encode(" \n", add_special_tokens=False).ids:
             raise ValueError(f"{path}: white space has tokens of its own")
         self._mark, = self._tokenizer.encode(_MARK, add_special_tokens=False).ids
-        self._forget()
-
-    def _forget(self) -> None:
+        apart = self._tokenizer.pre_tokenizer.pre_tokenize_str(f"a{_SYMBOLS}")
+        self._symbols = _SYMBOLS if len(apart) == 2 else ""     # what stands behind a word without sharing a token with it
         self._number: dict[bytes, int] = {}
         self._ids, self._ends = np.zeros(1 << 16, dtype=np.uint32), np.zeros(1 << 16, dtype=np.int64)
+        self._met_again = np.zeros(1 << 16, dtype=bool)
 
-    def _encoded(self, words: list[str]) -> list[np.ndarray]:
-        """The ids of each word; together they take half the time that they take one by one."""
+    def _encoded(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, and how many each has; together they take half the time that they take one by one."""
         ids = np.array(self._tokenizer.encode(f" {_MARK} ".join(words), add_special_tokens=False).ids, dtype=np.uint32)
-        marks = np.flatnonzero(ids == self._mark)
         if len(words) == 1:
-            return [ids]
-        if len(marks) != len(words) - 1 or any(_MARK in w for w in words):
-            return [self._encoded([w])[0] for w in words]
-        return np.split(ids[ids != self._mark], marks - np.arange(len(marks)))
+            return ids, np.array([len(ids)])
+        marks = ids == self._mark
+        if marks.sum() != len(words) - 1 or any(_MARK in w for w in words):
+            found = [self._encoded([w]) for w in words]
+            return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
+        return ids[~marks], np.diff(np.flatnonzero(marks), prepend=-1, append=len(ids)) - 1
 
     def _learn(self, words: list[bytes]) -> None:
-        """Append the ids of new words to one long array."""
-        texts = [w.decode() for w in words]
-        ids = [found for i in range(0, len(texts), 64) for found in self._encoded(texts[i:i + 64])]
+        """Add new words; one with punctuation behind it is put together from both, which are often known."""
+        whole, ended = {}, {}
+        for word in words:
+            text = word.decode()
+            stem = text.rstrip(self._symbols)
+            if len(stem) < len(text) and stem.isalpha():
+                ended[word] = pair = stem.encode(), word[len(stem.encode()):]
+                whole.update((part, part.decode()) for part in pair if part not in self._number)
+            else:
+                whole[word] = text
+        texts = list(whole.values())
+        if texts:
+            found = [self._encoded(texts[i:i + 64]) for i in range(0, len(texts), 64)]
+            self._append(list(whole), np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found]))
+        if ended := {word: pair for word, pair in ended.items() if word not in self._number}:
+            parts = np.array([self._number[part] for pair in ended.values() for part in pair])
+            self._append(list(ended), self._ids_of(parts), (self._ends[parts + 1] - self._ends[parts]).reshape(-1, 2).sum(axis=1))
+
+    def _append(self, words: list[bytes], ids: np.ndarray, lengths: np.ndarray) -> None:
         known, used = len(self._number), self._ends[len(self._number)]
-        ends = used + np.cumsum([len(i) for i in ids])
+        ends = used + np.cumsum(lengths)
         while len(self._ends) <= known + len(words):
             self._ends = np.concatenate([self._ends, np.zeros_like(self._ends)])
-        while len(self._ids) < ends[-1]:
+            self._met_again = np.concatenate([self._met_again, np.zeros_like(self._met_again)])
+        while len(self._ids) < used + len(ids):
             self._ids = np.concatenate([self._ids, np.zeros_like(self._ids)])
         self._ends[known + 1:known + 1 + len(words)] = ends
-        self._ids[used:ends[-1]] = np.concatenate(ids)
+        self._ids[used:used + len(ids)] = ids
         self._number.update(zip(words, range(known, known + len(words))))
 
+    def _forget(self) -> None:
+        """Keep only words that more than one text had; none if these are many too."""
+        words, often = list(self._number), np.flatnonzero(self._met_again)
+        if len(often) > _MOST_WORDS // 2:
+            often = often[:0]
+        ids, lengths = self._ids_of(often), self._ends[often + 1] - self._ends[often]
+        self._number = {}
+        self._met_again[:] = False
+        self._append([words[k] for k in often], ids, lengths)
+
+    def _ids_of(self, numbers: np.ndarray) -> np.ndarray:
+        starts, lengths = self._ends[numbers], self._ends[numbers + 1] - self._ends[numbers]
+        before = np.cumsum(lengths) - lengths
+        return self._ids[np.arange(lengths.sum()) + np.repeat(starts - before, lengths)]
+
     def encode(self, text: str | None) -> np.ndarray:
         """The ids of a text; none for NULL."""
         words = (text or "").encode().split()
         if not words:
             return np.zeros(0, dtype=np.uint32)
         numbers = np.fromiter(map(self._number.get, words, repeat(-1)), dtype=np.int64, count=len(words))
-        if (numbers < 0).any():
+        unknown = numbers < 0
+        self._met_again[numbers[~unknown]] = True
+        if unknown.any():
             if len(self._number) > _MOST_WORDS:
                 self._forget()
             self._learn(list({w for w in words if w not in self._number}))
             numbers = np.fromiter(map(self._number.__getitem__, words), dtype=np.int64, count=len(words))
-        starts, lengths = self._ends[numbers], self._ends[numbers + 1] - self._ends[numbers]
-        before = np.cumsum(lengths) - lengths
-        return self._ids[np.arange(lengths.sum()) + np.repeat(starts - before, lengths)]
+        return self._ids_of(numbers)
 
 
 @lru_cache(maxsize=1)

@@ -11,12 +11,13 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from flowlens.llm import tokens
 from flowlens.llm.bins import best_fit, pack
 from flowlens.llm.sequences import document_sequences, place, sequences, token_pieces
 from flowlens.llm.tokens import WordTokenizer
 
 # Made-up texts: other kinds of white space, marks, special tokens' names, none at all.
-TEXTS = ["", None, "  \n", "One two, two!", "a\u00a0b c\x1cd e\x85f", "\u0130stanbul e\u0301 \u0308x \u03a3\u03a3", "it's don't <|endoftext|> 123abc",
+TEXTS = ["", None, "  \n", "One two, two!", "a\u00a0b c\x1cd e\x85f", "\u0130stanbul e\u0301 \u0308x \u03a3\u03a3", "it's don't <|endoftext|> 123abc", "two, two. x\u030c, \u01f0, 5, \u00b2. dogs' dogs'. a's. <\u0338 r\u00e9, re\u0301!? #two, &&",
          "tab\t\x0b\x0cz \x01 a\x01b \x01\x01", "\u017f \u212b \ufb01 \u6f22\u5b57 \U0001f600", "word " * 9000]
 
 
@@ -31,7 +32,9 @@ def _plain_ids(path, text):
     return tokenizer.encode(text or "", add_special_tokens=False).ids + [1]
 
 
-def test_words_encoded_once_give_the_ids_of_whole_texts(tokenizer_file):
+@pytest.mark.parametrize("most_words", [4, 40, 1000])
+def test_words_encoded_once_give_the_ids_of_whole_texts(tokenizer_file, monkeypatch, most_words):
+    monkeypatch.setattr(tokens, "_MOST_WORDS", most_words)
     encoder = WordTokenizer(tokenizer_file)
     for text in TEXTS * 2:
         assert encoder.encode(text).tolist() + [1] == _plain_ids(tokenizer_file, text)
