@@ -23,7 +23,7 @@ from flowlens.session import checkpoint_root
 CAPACITY = 4096
 END_OF_DOCUMENT = 1
 _GROUP = 1 << 16            # pieces packed by one task: some 10,000 sequences, of which one or two stay underfull
-_MOST_IDS = 1 << 21         # ids held before they are handed on; one document may have more
+_MOST_CHARACTERS = 1 << 20  # text encoded at once; one document may have more
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end: int = END_OF_DOCUMENT) -> DataFrame:
@@ -33,23 +33,20 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end:
     has the one id ``end``.  Repeated rows are documents of their own.
     """
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, rows, held = word_tokenizer(tokenizer), [], 0
-        columns = ["doc_id", "piece", "start", "length", "ids"]
+        encoder = word_tokenizer(tokenizer)
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = np.append(encoder.encode(text), np.uint32(end)).astype("<u4")
-                named = None if pd.isna(doc_id) else int(doc_id)
-                rows += [(named, start // capacity, start, min(capacity, len(ids) - start), ids[start:start + capacity].tobytes())
-                         for start in range(0, len(ids), capacity)]
-                held += len(ids)
-                if held > _MOST_IDS:
-                    yield pd.DataFrame(rows, columns=columns).astype({"doc_id": "Int64"})
-                    rows, held = [], 0
-        yield pd.DataFrame(rows, columns=columns).astype({"doc_id": "Int64"})
-
-    # ids travel as text: pandas would round large ones in a column that has a NULL
+            size = batch["text"].str.len().fillna(0).cumsum() // _MOST_CHARACTERS
+            for _, docs in batch.groupby(size):
+                rows = []
+                for doc_id, ids in zip(docs["doc_id"], encoder.encode(docs["text"].tolist())):
+                    ids = np.append(ids, np.uint32(end)).astype("<u4")
+                    rows += [(doc_id, start // capacity, start, min(capacity, len(ids) - start), ids[start:start + capacity].tobytes())
+                             for start in range(0, len(ids), capacity)]
+                yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"])
+
+    # doc_id travels as text: pandas would round large numbers in a column that has a NULL
     return (docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text")
-            .mapInPandas(pieces, "doc_id long, piece int, start long, length long, ids binary"))
+            .mapInPandas(pieces, "doc_id string, piece int, start long, length long, ids binary").withColumn("doc_id", F.col("doc_id").cast("long")))
 
 
 def place(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:

@@ -36,8 +36,13 @@ def _plain_ids(path, text):
 def test_words_encoded_once_give_the_ids_of_whole_texts(tokenizer_file, monkeypatch, most_words):
     monkeypatch.setattr(tokens, "_MOST_WORDS", most_words)
     encoder = WordTokenizer(tokenizer_file)
-    for text in TEXTS * 2:
-        assert encoder.encode(text).tolist() + [1] == _plain_ids(tokenizer_file, text)
+    for texts in (TEXTS[:1], TEXTS, TEXTS[::-1]):
+        assert [ids.tolist() + [1] for ids in encoder.encode(texts)] == [_plain_ids(tokenizer_file, text) for text in texts]
+
+
+def test_other_kinds_of_tokenizers_are_refused():
+    with pytest.raises(ValueError):
+        WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 def _fewest(sizes, capacity):
