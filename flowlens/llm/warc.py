@@ -23,13 +23,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.llm.corpus import read_table
+from flowlens.operators.joins import look_up
 from flowlens.session import checkpoint_root, new_run_id
 
 VERSION = b"WARC/1.1\r\n"
 RECORD_END = "\r\n\r\n"
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 
-_CHUNKS = ("page_id long, record_key string, segment int, record_type string, refers_to long, "
+# Ids travel as text: pandas would round large numbers in a column that has a NULL.
+_CHUNKS = ("page_id string, record_key string, segment int, record_type string, refers_to string, "
            "payload_bytes long, payload_digest string, chunk binary")
 
 
@@ -67,15 +69,24 @@ def write_archive(pages: DataFrame, path: str, min_revisit_bytes: int = 0, segme
     Of the pages with one payload of at least ``min_revisit_bytes`` bytes, that
     with the largest page_id is written as a response and the others as revisits
     that refer to it.  A NULL html is an empty payload; a NULL url becomes the
-    page's URN.  A repeated row gives a record of its own.
+    page's URN.  A repeated row gives a record of its own.  A page without an id is
+    always a response.
+
+    Copies are found by ids and digests; the pages themselves are only shuffled
+    if there are over two million revisits.
     """
     date = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce(F.col("html"), F.lit(""))
-    keyed = pages.select("page_id", "url", payload.alias("html"), F.sha1(payload.cast("binary")).alias("digest"))
-    holders = (keyed.where(F.octet_length("html") >= min_revisit_bytes).groupBy("digest")
-               .agg(F.min("page_id").alias("first"), F.max("page_id").alias("holder")).where("first < holder")
+    keyed = pages.select(F.col("page_id").cast("string").alias("page_id"), "url", payload.alias("html"), F.sha1(payload.cast("binary")).alias("digest"))
+    keyed = keyed.withColumn("copy_key", F.concat_ws(" ", "digest", "page_id"))
+    checkpoint_root(pages.sparkSession)
+    known = (keyed.where(F.col("page_id").isNotNull() & (F.octet_length("html") >= min_revisit_bytes))
+             .select(F.col("page_id").cast("long").alias("id"), "digest", "copy_key").checkpoint())
+    holders = (known.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("holder")).where("first < holder")
                .select(F.col("digest").alias("of_digest"), "holder"))
-    planned = keyed.join(holders, F.col("digest") == F.col("of_digest"), "left")
+    revisits = (known.join(holders, (F.col("digest") == F.col("of_digest")) & (F.col("id") < F.col("holder")))
+                .groupBy("copy_key").agg(F.max("holder").cast("string").alias("holder")).checkpoint())
+    planned = look_up(keyed, "copy_key", revisits, "copy_key", F.col("holder"), "holder")
 
     def records(batches):
         from pyspark import TaskContext
@@ -84,23 +95,26 @@ def write_archive(pages: DataFrame, path: str, min_revisit_bytes: int = 0, segme
         for batch in batches:
             for page in batch.itertuples(index=False):
                 count += 1
-                body, record_id = page.html.encode(), f"urn:page:{page.page_id}"
+                body, record_id = page.html.encode(), f"urn:page:{page.page_id or ''}"
                 url = re.sub(r"[\x00-\x20\x7f]", lambda c: f"%{ord(c[0]):02X}", page.url or record_id)
                 fields = [("WARC-Date", date), ("WARC-Target-URI", url), ("X-Record-Key", f"{part}-{count}"),
                           ("WARC-Payload-Digest", "sha1:" + _base32(bytes.fromhex(page.digest))),
                           ("X-Payload-Length", len(body)), ("Content-Type", "application/http; msgtype=response")]
-                if pd.notna(page.holder) and page.holder != page.page_id:
+                if page.holder:
                     yield _record("revisit", record_id, HTTP_HEAD, [
-                        *fields, ("WARC-Refers-To", f"<urn:page:{int(page.holder)}>"),
+                        *fields, ("WARC-Refers-To", f"<urn:page:{page.holder}>"),
                         ("WARC-Profile", "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")])
                     continue
+                written = 0
                 for n, piece in enumerate(segments(body, segment_bytes), 1):
+                    written += len(piece)
                     if n == 1:
                         more = [("WARC-Segment-Number", 1)] if len(piece) < len(body) else []
                         yield _record("response", record_id, HTTP_HEAD + piece, [*fields, *more])
                     else:
                         yield _record("continuation", f"{record_id}:{n}", piece, [
-                            *fields[:3], ("WARC-Segment-Number", n), ("WARC-Segment-Origin-ID", f"<{record_id}>")])
+                            *fields[:3], ("WARC-Segment-Number", n), ("WARC-Segment-Origin-ID", f"<{record_id}>"),
+                            *([("WARC-Segment-Total-Length", len(HTTP_HEAD) + len(body))] if written == len(body) else [])])
 
     def rows(batches):
         pending, size = [], 0
@@ -140,9 +154,9 @@ def read_chunks(spark: SparkSession, path: str) -> DataFrame:
                 if kind == "revisit":
                     size, digest = int(fields["X-Payload-Length"]), fields["WARC-Payload-Digest"].removeprefix("sha1:")
                 refers = fields.get("WARC-Refers-To")
-                rows.append((int(origin[len("<urn:page:"):-1]), fields["X-Record-Key"], segment, kind,
-                             int(refers[len("<urn:page:"):-1]) if refers else None, size, digest, piece if segment else None))
-            yield pd.DataFrame(rows, columns=[c.split()[0] for c in _CHUNKS.split(", ")]).astype({"refers_to": "Int64"})
+                rows.append((origin[len("<urn:page:"):-1] or None, fields["X-Record-Key"], segment, kind,
+                             refers[len("<urn:page:"):-1] if refers else None, size, digest, piece if segment else None))
+            yield pd.DataFrame(rows, columns=[c.split()[0] for c in _CHUNKS.split(", ")])
 
     return (spark.read.option("lineSep", "\n" + VERSION.decode()).text(path)
             .select(F.col("value").cast("binary").alias("record")).mapInPandas(chunks, _CHUNKS))
@@ -155,7 +169,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     the running digest between them.
     """
     columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
-    schema = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
+    schema = "page_id string, payload_bytes long, payload_digest string, record_type string, refers_to string"
     chunks = read_chunks(spark, path)
 
     def joined(batches):
@@ -176,7 +190,8 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
     large = (chunks.where("segment > 0").select("page_id", "record_key", "segment", "chunk")
              .repartition("record_key").sortWithinPartitions("record_key", "segment").mapInPandas(joined, schema))
-    return chunks.where("segment = 0").select(*columns).union(large)
+    return (chunks.where("segment = 0").select(*columns).union(large)
+            .withColumns({c: F.col(c).cast("long") for c in ("page_id", "refers_to")}))
 
 
 def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:

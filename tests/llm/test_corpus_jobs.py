@@ -280,6 +280,22 @@ def test_archive_gives_back_every_payload(spark, tmp_path):
         assert got[i] == (len(data), base64.b32encode(hashlib.sha1(data).digest()).decode(), "revisit" if holder else "response", holder)
 
 
+def test_archive_keeps_large_ids_repeated_rows_and_missing_ones(spark, tmp_path):
+    """Made-up pages; ids above 2^53 are no longer whole in floating point."""
+    large = 2**62
+    rows = [(large + 1, "same"), (large + 3, "same"), (large + 3, "same"), (large + 5, "other"), (None, "same"), (7, "long " * 30), (7, "same")]
+    pages = spark.createDataFrame([(i, None, h, "x") for i, h in rows], "page_id long, url string, html string, holder string").repartition(2)
+    warc.write_archive(pages, f"{tmp_path}/a", segment_bytes=64)
+    got = [(r["page_id"], r["payload_bytes"], r["record_type"], r["refers_to"]) for r in warc.read_records(spark, f"{tmp_path}/a").collect()]
+    assert sorted(got, key=str) == sorted([
+        (large + 1, 4, "revisit", large + 3), (large + 3, 4, "response", None), (large + 3, 4, "response", None), (large + 5, 5, "response", None),
+        (None, 4, "response", None), (7, 150, "response", None), (7, 4, "revisit", large + 3)], key=str)
+    text = "".join(r["value"] for r in spark.read.text(f"{tmp_path}/a", wholetext=True).collect())
+    assert text.count(f"WARC-Segment-Total-Length: {150 + len(warc.HTTP_HEAD)}\r\n") == 1
+    warc.write_archive(pages.where("false"), f"{tmp_path}/b")
+    assert warc.read_records(spark, f"{tmp_path}/b").isEmpty()
+
+
 PAGE = """<!DOCTYPE html><html><head><title>no</title><style>p{}</style></head><body class="has-sidebar">
 <nav><ul><li><a href="/">Home</a></li></ul></nav><div class="cookie-notice">We use cookies</div>
 <%s><h1>Title &amp;
