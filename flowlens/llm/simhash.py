@@ -23,10 +23,12 @@ from pyspark.sql import functions as F
 
 from flowlens.llm.corpus import read_table
 from flowlens.operators.graph import connected_components
+from flowlens.operators.joins import look_up
 from flowlens.session import checkpoint_root
 
 HASH_SEED = 42
 _CHUNK = 1 << 16
+_MAX_LOOKUP_ROWS = 500_000      # fingerprints that are broadcast; more are joined by a shuffle
 
 
 def fingerprint(text: str | None, shingle: int = 3) -> int:
@@ -73,7 +75,9 @@ def fingerprint_links(prints: DataFrame, radius: int = 2) -> DataFrame:
     fingerprints within the radius meet at such a neighbour, and those that meet
     are within the radius, so linking each to the smallest one there is exact.
     At most 65 fingerprints can meet at one neighbour (for a radius of 2), so
-    no group is large, and no pair of a table's group is ever formed.
+    no group is large, and no pair of a table's group is ever formed.  For a
+    radius of 1 only one end moves, so a group counts only if the fingerprint at
+    which the others meet is itself there.
     """
     if radius not in (1, 2):
         raise ValueError("the radius must be 1 or 2 bits")
@@ -88,8 +92,10 @@ def fingerprint_links(prints: DataFrame, radius: int = 2) -> DataFrame:
     listed = open_bits.select("print", F.explode(F.filter(
         each_bit, lambda bit: bit.bitwiseAND(F.col("open")) == bit)).alias("bit")) \
         .select("print", F.col("print").bitwiseXOR(F.col("bit")).alias("meets"))
-    return (listed.groupBy("meets").agg(F.collect_list("print").alias("prints")).where(F.size("prints") > 1)
-            .select(F.array_min("prints").alias("a"), F.explode("prints").alias("b")).where("a != b"))
+    met = listed.groupBy("meets").agg(F.collect_list("print").alias("prints")).where(F.size("prints") > 1)
+    if radius == 1:
+        met = met.where(F.array_contains("prints", F.col("meets")))
+    return (met.select(F.array_min("prints").alias("a"), F.explode("prints").alias("b")).where("a != b"))
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
@@ -98,7 +104,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataF
     ``component_id`` is the smallest doc_id that can be reached over links,
     itself included.  Documents without words have fingerprint zero and are
     linked like any other.  Equal fingerprints are merged before the search, so
-    any number of copies costs one search.
+    any number of copies costs one search.  A row without an id gets the
+    component of its text like any other.
     """
     checkpoint_root(docs.sparkSession)
 
@@ -106,14 +113,16 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataF
         for batch in batches:
             yield pd.DataFrame({"doc_id": batch["doc_id"], "print": [fingerprint(t, shingle) for t in batch["text"]]})
 
-    printed = docs.select("doc_id", "text").mapInPandas(prints, "doc_id long, print long").checkpoint()
+    # ids travel as text: pandas would round large numbers in a column that has a NULL
+    printed = (docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text").mapInPandas(prints, "doc_id string, print long")
+               .withColumn("doc_id", F.col("doc_id").cast("long")).checkpoint())
     distinct = printed.groupBy("print").agg(F.min("doc_id").alias("first_doc"))
     components = connected_components(fingerprint_links(distinct.select("print"), radius), "a", "b")
     grouped = distinct.join(components.select(F.col("vertex").alias("print"), "component"), "print", "left") \
         .withColumn("component", F.coalesce("component", "print")).checkpoint()
     smallest = grouped.groupBy("component").agg(F.min("first_doc").alias("component_id"))
-    members = grouped.join(smallest, "component").select(F.col("print").alias("of_print"), "component_id")
-    return printed.join(members, F.col("print") == F.col("of_print")).select(
+    members = grouped.join(smallest, "component").select("print", "component_id").checkpoint()
+    return look_up(printed, "print", members, "print", F.col("component_id"), "component_id", max_rows=_MAX_LOOKUP_ROWS).select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
 
 

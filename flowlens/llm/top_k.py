@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowlens.llm.corpus import read_table
@@ -82,13 +82,20 @@ def _compare(k: int, groups: int, leaders_only: bool):
     return entries
 
 
+def _whole(score: Column) -> Column:
+    """A score as a 64-bit number; the nearest one if it is out of range."""
+    return (F.when(score >= float(1 << 63), F.lit((1 << 63) - 1)).when(score <= -float(1 << 63), F.lit(-(1 << 63)))
+            .otherwise(score.cast("long")))
+
+
 def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, groups: int = 2, query_block: int = 512,
                 candidate_block: int = 4096) -> DataFrame:
     """vectors(vec_id, vector), queries(vec_id, vector) -> (query_id, rank, vec_id, score), the k best each.
 
     A vector never answers the query of its own id.  Ties go to the smaller id.
     Shorter vectors count as filled up with zeros.  Whole-number components
-    below 2^26 or so give exact scores.  Repeated candidate rows each take a
+    below 2^26 or so give exact scores; scores out of the range of 64-bit numbers
+    become the nearest one.  Repeated candidate rows each take a
     rank; a repeated query row changes nothing.
     """
     checkpoint_root(vectors.sparkSession)
@@ -108,7 +115,7 @@ def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, groups: int
     bounded = queries.join(cutoffs, F.col("vec_id") == F.col("query_id"), "left") \
         .select("vec_id", "vector", F.coalesce("cutoff", no_cutoff).alias("cutoff")).checkpoint()
     return (compared(bounded, False).withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", F.col("score").cast("long").alias("score")))
+            .select("query_id", "rank", "vec_id", _whole(F.col("score")).alias("score")))
 
 
 def whole_number_vectors(embeddings: DataFrame, scale: int = 256) -> DataFrame:

@@ -147,9 +147,10 @@ def test_fingerprint_is_the_majority_of_shingle_hashes():
     assert simhash.fingerprint(None) == simhash.fingerprint(" ") == 0
 
 
-def test_links_give_the_components_of_all_near_pairs(spark):
+@pytest.mark.parametrize("radius", [1, 2])
+def test_links_give_the_components_of_all_near_pairs(spark, radius):
     rng = random.Random(3)
-    prints = {0}
+    prints = {0, 18}        # two bits apart
     for _ in range(40):     # chains of fingerprints, one to three bits apart
         p = rng.getrandbits(64)
         for _ in range(6):
@@ -157,7 +158,7 @@ def test_links_give_the_components_of_all_near_pairs(spark):
             for _ in range(rng.randint(1, 3)):
                 p ^= 1 << rng.randrange(64)
     signed = sorted(p - (1 << 64) if p >> 63 else p for p in prints)
-    links = simhash.fingerprint_links(spark.createDataFrame([(p,) for p in signed], "print long")).collect()
+    links = simhash.fingerprint_links(spark.createDataFrame([(p,) for p in signed], "print long"), radius).collect()
 
     def groups(pairs):
         parent = {p: p for p in signed}
@@ -170,7 +171,7 @@ def test_links_give_the_components_of_all_near_pairs(spark):
             parent[max(find(a), find(b))] = min(find(a), find(b))
         return {p: find(p) for p in signed}
 
-    near = [(a, b) for a in signed for b in signed if a < b and ((a ^ b) % 2 ** 64).bit_count() <= 2]
+    near = [(a, b) for a in signed for b in signed if a < b and ((a ^ b) % 2 ** 64).bit_count() <= radius]
     assert groups([(r["a"], r["b"]) for r in links]) == groups(near)
 
 
@@ -179,6 +180,18 @@ def test_near_duplicates_group_copies_and_empty_texts(docs):
     assert got[1] == got[2] == got[3] == 1 and got[5] != got[6] == got[7] == got[9] == 6
 
 
+def test_near_duplicates_keep_large_ids_beside_missing_ones(spark):
+    rows = [(2**62 + 1, "one text"), (2**62 + 3, "one text"), (None, "one text"), (None, None)]
+    got = simhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).select("doc_id", "component_id").collect()
+    assert sorted(map(tuple, got), key=str) == sorted([(2**62 + 1, 2**62 + 1), (2**62 + 3, 2**62 + 1), (None, 2**62 + 1), (None, None)], key=str)
+
+
+def test_large_components_give_the_nearest_whole_score(spark):
+    vectors = spark.createDataFrame([(1, [1e30, 1.0]), (2, [1e30, 0.5]), (3, [-1e30, 0.0]), (4, [float("nan"), 1.0])], "vec_id long, embedding array<double>")
+    found = top_k.exact_top_k(top_k.whole_number_vectors(vectors), top_k.whole_number_vectors(vectors.where("vec_id = 1")))
+    assert [tuple(r) for r in found.orderBy("rank").collect()] == [(1, 1, 2, 2**63 - 1), (1, 2, 3, -2**63)]
+
+
 def test_suffix_order_and_common_prefixes():
     rng = random.Random(1)
     for size in (1, 7, 300):
