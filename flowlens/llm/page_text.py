@@ -4,9 +4,9 @@ Articles are long runs of words with few tags; menus, link lists and notices are
 the reverse.  Each word therefore scores above zero and each tag below it, by
 how often they occur inside and outside the articles of pages that mark theirs
 (the labelled pages), and one pass over a page finds the contiguous region with
-the highest sum.  The region grows to the element that holds it, and parts that
-say themselves that they are no article text - forms, adverts, comments and the
-like - are left out.
+the highest sum.  The region grows to the element that holds it, unless that is
+the whole page, and parts that say themselves that they are no article text -
+forms, adverts, comments and the like - are left out.
 """
 
 from __future__ import annotations
@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 
 from flowlens.llm.corpus import read_table
 
-# A comment, declaration or tag; quoted attribute values may hold ">".
-_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']|"[^"]*"|'[^']*')*+)>""", re.S)
-_ATTRIBUTE = re.compile(r"""([^\s=/"']+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"']+))|([^\s=/"']+)""")
+# A comment, declaration or tag; attribute values may hold ">" if a quote stands right behind the "=".
+_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]+|=\s*(?:"[^"]*"|'[^']*')?)*+)>""", re.S)
+_ATTRIBUTE = re.compile(r"""([^\s=/"']+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"']\S*))|([^\s=/"']+)""")
 
 # Elements without an end tag.
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
@@ -52,6 +52,10 @@ _ASIDE_WORDS = set("ad ads advert adverts advertisement advertising banner bread
                    "complementary contentinfo cookie cookies consent dialog disqus footer gdpr masthead menu modal nav navbar "
                    "navigation newsletter notice notices popup promo promoted promotion recommended related replies search "
                    "share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+# Words that only say which part of the page such an element is.
+_PART_WORDS = set("area bar bottom box button buttons center container content form group header holder icon icons inner item items "
+                  "left link links list main message outer page panel post posts right row section site slot stories text title top "
+                  "unit wrap wrapper".split())
 
 
 class Block(NamedTuple):
@@ -75,8 +79,8 @@ def _set_aside(tag: str, attributes: str, in_article: bool) -> bool:
     names = f"{found.get('class', '')} {found.get('id', '')} {found.get('role', '')}".split()
     if tag in _ARTICLE:  # its classes often list what else the page has
         return any(name.lower() in ("comment", "comments") for name in names)
-    parts = [re.findall(r"[A-Z]?[a-z]+|[A-Z]+", name) for name in names]
-    return any(p and p[0].lower() not in ("no", "has", "with") and _ASIDE_WORDS & {x.lower() for x in p} for p in parts)
+    parts = [{part.lower() for part in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", name)} for name in names]
+    return any(p & _ASIDE_WORDS and p <= _ASIDE_WORDS | _PART_WORDS for p in parts)     # "share-box", but not "share-price"
 
 
 def page_blocks(html: str) -> tuple[list[Block], dict[int, str]]:
@@ -177,8 +181,9 @@ def main_text(html: str | None, weights: dict[str, float]) -> str:
     marked = [n for n in shared if holders[n] in _ARTICLE]
     if marked:
         return " ".join(b.text for b in blocks if marked[-1] in b.path)
-    inside = [(k, b) for k, b in enumerate(blocks) if not shared or shared[-1] in b.path]
-    return " ".join(b.text for k, b in inside if first <= k <= last or 2 * b.linked <= b.words)
+    whole_page = not shared or holders[shared[-1]] == "body"
+    return " ".join(b.text for k, b in enumerate(blocks)
+                    if first <= k <= last or not whole_page and shared[-1] in b.path and 2 * b.linked <= b.words)
 
 
 def learn_weights(pages: DataFrame, about_pages: int = 5000) -> dict[str, float]:
@@ -231,7 +236,9 @@ def extract_pages(pages: DataFrame) -> DataFrame:
             found = [main_text(html, weights) for html in batch["html"]]
             yield pd.DataFrame({"page_id": batch["page_id"], "url": batch["url"], "text": found, "n_chars": list(map(len, found))})
 
-    return pages.select("page_id", "url", "html").mapInPandas(texts, "page_id long, url string, text string, n_chars long")
+    # ids travel as text: pandas would round large numbers in a column that has a NULL
+    return (pages.select(F.col("page_id").cast("string").alias("page_id"), "url", "html")
+            .mapInPandas(texts, "page_id string, url string, text string, n_chars long").withColumn("page_id", F.col("page_id").cast("long")))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

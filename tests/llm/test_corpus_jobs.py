@@ -326,6 +326,31 @@ def test_main_text_leaves_out_what_is_no_article(spark, holder):
     assert got[1] == (text, len(text)) and got[2] == got[3] == ("", 0) and got[4] == ("plain words", 11)
 
 
+WEIGHTS = {"word": 1.0, "linked word": -1.0, "other tag": -3.0}
+
+
+@pytest.mark.parametrize("paragraph", ['<p class="comment-on-policy">{}</p>', '<div class="share-price">{}</div>', "<p title=it's>{}</p>", "<p data-x='>'>{}</p>"])
+def test_article_keeps_paragraphs_that_only_look_like_something_else(paragraph):
+    html = f"<article><p>Made-up first words.</p>{paragraph.format('It is his.')}<p>That's all.</p></article><p>it's out</p>"
+    assert page_text.main_text(html, WEIGHTS) == "Made-up first words. It is his. That's all."
+
+
+def test_scan_decides_the_text_where_paragraphs_stand_in_the_page():
+    """Made-up notices before and after a text without an element of its own."""
+    text = " ".join(["word"] * 30)
+    html = f"<body><p>We use cookies.</p><hr><p>{text}</p><p>{text}</p><hr><p>Get our letter.</p></body>"
+    assert page_text.main_text(html, WEIGHTS) == f"{text} {text}"
+    assert page_text.main_text(html, WEIGHTS | {"word": -1.0, "other tag": -0.1}) != f"{text} {text}"
+
+
+def test_best_region_has_the_highest_sum_of_all():
+    rng = random.Random(9)
+    for _ in range(200):
+        scores = [rng.randint(-5, 5) for _ in range(rng.randint(1, 12))]
+        first, last = page_text.best_region(scores)
+        assert sum(scores[first:last + 1]) == max(sum(scores[i:j + 1]) for i in range(len(scores)) for j in range(i, len(scores)))
+
+
 def test_empty_tables_give_empty_results(docs, labelled):
     none, labels = docs.where("false"), labelled[1]
     for result in (sharding.assign_shards(none), mixing.mix_sources(none), packing.pack_documents(none),
