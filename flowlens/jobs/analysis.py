@@ -109,7 +109,7 @@ def liquidity_report_suite(spark: SparkSession, data_dir: str, built: DataFrame
         built = W.build_analysis(spark, data_dir, store)
     else:
         tables.require_rows(built, "the analysis table")
-        store.write_csv("cex_eth_liquidity_full", built.coalesce(1).sortWithinPartitions("day"))
+        store.write_csv("cex_eth_liquidity_full", built.orderBy("day"))
     written = [report_values(store.replace(f"report_{job.__name__}", job(spark, data_dir, built=built)), job.__name__, keys)
                for job, keys in SUITE.items()]
     return reduce(DataFrame.union, written)

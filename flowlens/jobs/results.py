@@ -23,14 +23,14 @@ def parse_answers(executions: DataFrame) -> DataFrame:
     return executions.withColumn("answer", F.when(is_json_object("body"), direct).otherwise(repaired))
 
 
-def normalize_rows(parsed: DataFrame) -> DataFrame:
-    """One row per element of result.rows with day, inflow, outflow and netflow."""
+def normalize_rows(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per element of result.rows with day, inflow, outflow and netflow, and the columns to ``keep``."""
     # amounts in dollars do not mix with ether
     names = F.filter("answer.result.metadata.column_names", lambda n: ~n.endswith("_usd"))
     in_name = F.get(F.filter(names, lambda n: n.contains("inflow")), 0)
     out_name = F.get(F.filter(names, lambda n: n.contains("outflow")), 0)
     rows = parsed.where(F.col("answer.result.rows").isNotNull()).select(
-        "execution_id", in_name.alias("_in"), out_name.alias("_out"),
+        "execution_id", *keep, in_name.alias("_in"), out_name.alias("_out"),
         F.posexplode("answer.result.rows").alias("row_no", "m"))
     # the first key present decides, even when its value is null
     day_text = F.when(F.map_contains_key("m", DAY_KEYS[0]), F.col("m")[DAY_KEYS[0]])
@@ -40,7 +40,7 @@ def normalize_rows(parsed: DataFrame) -> DataFrame:
     outflow = F.col("m")["eth_outflow"].try_cast("double")
     net = F.try_element_at("m", F.col("_in")).try_cast("double") - F.try_element_at("m", F.col("_out")).try_cast("double")
     return rows.select(
-        "execution_id", F.col("row_no").cast("int").alias("row_no"),
+        "execution_id", *keep, F.col("row_no").cast("int").alias("row_no"),
         F.try_to_date(F.substring(day_text, 1, 10), "yyyy-MM-dd").alias("day"),
         inflow.alias("eth_inflow"), outflow.alias("eth_outflow"),
         F.when(F.col("_in").isNotNull() & F.col("_out").isNotNull(), net).alias("netflow_eth"),

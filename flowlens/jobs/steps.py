@@ -59,18 +59,13 @@ def write_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the analysis table as CSV and read the file back with declared types."""
     store = _store(spark, data_dir)
     rows = W.analysis_rows(spark, data_dir)
-    path = store.write_csv("analysis_export", rows.coalesce(1).sortWithinPartitions("day"))
+    path = store.write_csv("analysis_export", rows.orderBy("day"))
     return files.read_csv(spark, path, rows.schema)
 
 
 def read_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the exported analysis CSV with inferred types."""
-    store = _store(spark, data_dir)
-    path = store.latest_path("analysis_export")
-    if path is None:
-        write_csv(spark, data_dir)
-        path = store.latest_path("analysis_export")
-    return files.read_csv(spark, path)
+    """Export the analysis rows anew and read the file with inferred types."""
+    return files.read_csv(spark, _store(spark, data_dir).write_csv("analysis_export", W.analysis_rows(spark, data_dir).orderBy("day")))
 
 
 def archive_raw(spark: SparkSession, data_dir: str) -> DataFrame:

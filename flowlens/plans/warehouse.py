@@ -74,12 +74,17 @@ def build_view(spark: SparkSession, data_dir: str, store: TableStore, flows: Dat
                       price_jobs.price_series(C.explode_candles(pages))
                       .where(F.col("symbol") == price_jobs.MAIN_SYMBOL).select(*schemas.PRICE_COLUMNS))
     n = net_jobs.build_network_fact(spark, data_dir, f.select("day"), store, table=NETWORK_TABLE + suffix)
+    return publish_facts(store, suffix)
+
+
+def publish_facts(store: TableStore, suffix: str = "") -> DataFrame:
+    """Publish the view over the store's three fact tables and record its row count."""
     view = store.publish_view(VIEW_NAME + suffix, VIEW_SQL.format(
         flows=store.catalog_name(FLOWS_TABLE + suffix), network=store.catalog_name(NETWORK_TABLE + suffix),
         price=store.catalog_name(PRICE_TABLE + suffix)))
     n_rows = view.count()
     log.info("view %s has %d rows", VIEW_NAME + suffix, n_rows)
-    store.replace("liquidity_view_report" + suffix, spark.createDataFrame(
+    store.replace("liquidity_view_report" + suffix, store.spark.createDataFrame(
         [(VIEW_NAME + suffix, n_rows)], "view string, n_rows bigint"), register=False)
     return view
 
@@ -94,7 +99,12 @@ def add_features(view: DataFrame) -> DataFrame:
 
 def build_analysis(spark: SparkSession, data_dir: str, store: TableStore, flows: DataFrame | None = None,
                    suffix: str = "", export_csv: bool = True, partition_by_month: bool = False) -> DataFrame:
-    view = build_view(spark, data_dir, store, flows, suffix)
+    return write_analysis(build_view(spark, data_dir, store, flows, suffix), store, suffix, export_csv, partition_by_month)
+
+
+def write_analysis(view: DataFrame, store: TableStore, suffix: str = "", export_csv: bool = True,
+                   partition_by_month: bool = False) -> DataFrame:
+    """Add the features to the view's rows, replace the analysis table and export it."""
     tables.require_rows(view, "the liquidity view")
     features = add_features(view)
     if partition_by_month:
@@ -105,7 +115,7 @@ def build_analysis(spark: SparkSession, data_dir: str, store: TableStore, flows:
         out = store.replace("liquidity_analysis" + suffix, features)
     if export_csv:
         # one row per day, bounded by the calendar: exported as a single ordered file
-        store.write_csv("cex_eth_liquidity_full" + suffix, out.coalesce(1).sortWithinPartitions("day"))
+        store.write_csv("cex_eth_liquidity_full" + suffix, out.orderBy("day"))
     return out
 
 

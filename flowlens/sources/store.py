@@ -85,15 +85,25 @@ class TableStore:
         return self.spark.read.parquet(path)
 
     def write_csv(self, name: str, df: DataFrame) -> str:
-        """Export as CSV: header, ISO dates, empty field for NULL.  Returns the folder."""
-        version = new_version()
-        path = self.path(name, version)
-        (df.write.mode("errorifexists")
+        """Export a bounded table as the one CSV file ``<root>/<name>.csv`` and return its path.
+
+        Header, ISO dates, empty fields for NULL.  The file is written aside and
+        then takes the place of the one before, so a stop leaves a whole file.
+        """
+        staged, path = f"{self.root}/_staged/{name}-{new_version()}", f"{self.root}/{name}.csv"
+        (df.coalesce(1).write.mode("errorifexists")
            .option("header", True).option("dateFormat", "yyyy-MM-dd")
            .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
            .option("nullValue", "").option("emptyValue", "")
-           .csv(path))
-        self._commit(name, version, "csv")
+           .csv(staged))
+        hadoop = self.spark.sparkContext._jvm.org.apache.hadoop.fs
+        folder = hadoop.Path(staged)
+        files = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        part, = files.globStatus(hadoop.Path(f"{staged}/part-*"))
+        rename = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        rename[0] = hadoop.Options.Rename.OVERWRITE
+        hadoop.FileContext.getFileContext(files.getUri(), files.getConf()).rename(part.getPath(), files.makeQualified(hadoop.Path(path)), rename)
+        files.delete(folder, True)      # made above; it only holds the writer's success mark by now
         return path
 
     def catalog_name(self, name: str) -> str:
