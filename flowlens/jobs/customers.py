@@ -10,6 +10,7 @@ from flowlens.jobs.common import transfers
 from flowlens.operators import labels as L
 from flowlens.operators import transfers as X
 from flowlens.operators.asof import latest_event
+from flowlens.operators.graph import connected_components
 from flowlens.operators.joins import look_up
 from flowlens.operators.quantiles import grouped_quantiles
 from flowlens.session import checkpoint_root
@@ -46,12 +47,11 @@ def exchange_migration_routes(spark: SparkSession, data_dir: str, within_days: f
     return totals.join(medians, route).select(*route, "n_moves", "n_customers", "eth_deposited", "median_hours")
 
 
-def deposit_forward_latency(spark: SparkSession, data_dir: str, terms=EXCHANGE_TERMS) -> DataFrame:
-    """How long ether waits in customers' deposit addresses before it reaches the exchange's own wallet.
+def deposit_addresses(spark: SparkSession, data_dir: str, terms=EXCHANGE_TERMS) -> tuple[DataFrame, DataFrame]:
+    """(transfers, customers' deposit addresses with their exchange), on all chains; addresses are written ``chain|address``.
 
     A deposit address has only ever sent to wallets of one exchange, on its
-    chain, and got nothing from any exchange.  A deposit's forward is the next
-    transfer out of the address.
+    chain, and got nothing from any exchange.
     """
     checkpoint_root(spark)
 
@@ -72,6 +72,15 @@ def deposit_forward_latency(spark: SparkSession, data_dir: str, terms=EXCHANGE_T
                   .where("_only and exchange = _other").select("sender", "exchange"))
     paid_out_to = sent.where("sender_exchange is not null and receiver_exchange is null").select(F.col("receiver").alias("sender")).distinct()
     addresses = forwarders.join(paid_out_to, "sender", "left_anti").checkpoint()
+    return sent, addresses
+
+
+def deposit_forward_latency(spark: SparkSession, data_dir: str, terms=EXCHANGE_TERMS) -> DataFrame:
+    """How long ether waits in customers' deposit addresses before it reaches the exchange's own wallet.
+
+    A deposit's forward is the next transfer out of the address.
+    """
+    sent, addresses = deposit_addresses(spark, data_dir, terms)
     # time runs backwards here, so that the latest event is the next forward
     outside = sent.where("receiver_exchange is null").select("receiver", (-F.col("at")).alias("at"))
     deposits = look_up(outside, "receiver", addresses, "sender", F.col("exchange"), "exchange") \
@@ -85,3 +94,21 @@ def deposit_forward_latency(spark: SparkSession, data_dir: str, terms=EXCHANGE_T
     spread = grouped_quantiles(waits, ["exchange"], "seconds", {"p50_s": 0.5, "p90_s": 0.9, "p99_s": 0.99})
     return counts.join(spread, "exchange", "left").select(
         "exchange", "n_deposits", "n_forwarded", "mean_s", "p50_s", "p90_s", "p99_s", F.col("largest").alias("max_s"))
+
+
+def depositor_entities(spark: SparkSession, data_dir: str, terms=EXCHANGE_TERMS) -> DataFrame:
+    """Depositing addresses grouped into customers.
+
+    An exchange gives a deposit address to one customer, so all who pay into it
+    belong together, on whatever chain, and so do those linked through others.
+    """
+    sent, addresses = deposit_addresses(spark, data_dir, terms)
+    place = F.concat(F.lit("into "), F.substring_index("receiver", "|", -1))        # the same address may make deposits too
+    deposits = (look_up(sent.where("receiver_exchange is null"), "receiver", addresses, "sender", F.col("exchange"), "exchange")
+                .where("exchange is not null")
+                .select(F.substring_index("sender", "|", -1).alias("address"), place.alias("place"), "exchange").distinct().checkpoint())
+    groups = connected_components(deposits, "address", "place").select(F.col("vertex").alias("address"), "component")
+    members = deposits.join(groups, "address")
+    entities = members.groupBy("component").agg(F.min("address").alias("entity"), F.countDistinct("address").alias("n_addresses"),
+                                                F.array_sort(F.collect_set("exchange")).alias("exchanges"))
+    return members.select("address", "component").distinct().join(entities, "component").select("address", "entity", "n_addresses", "exchanges")

@@ -123,3 +123,22 @@ def next_day_return_backtest(spark: SparkSession, data_dir: str, min_rows: int =
                                 "actual": batch["actual"].astype("Float64")})
 
     return trained.mapInPandas(forecasts, "day date, n_train long, predicted double, baseline double, actual double")
+
+
+def netflow_around_price_moves(spark: SparkSession, data_dir: str, min_move: float = 0.05, span: int = 7) -> DataFrame:
+    """Mean exchange flows on the days before and after strong moves of the ether price.
+
+    A day counts for every move it is near; days without flows are left out.
+    ``unusual_netflow`` compares with the mean netflow of all days.
+    """
+    checkpoint_root(spark)
+    flows = flow_jobs.all_days_flows_df(spark, data_dir).checkpoint()       # one row per day, read twice
+    change = F.col("daily_return")
+    moves = prices.main_price(spark, data_dir).where(F.abs(change) >= min_move).select(
+        F.col("day").alias("moved_on"), F.when(change > 0, "up").otherwise("down").alias("direction"),
+        F.explode(F.sequence(F.lit(-span), F.lit(span))).alias("offset_days"))
+    near = moves.join(flows, F.date_add("moved_on", F.col("offset_days")) == F.col("day")).groupBy("direction", "offset_days").agg(
+        F.count(F.lit(1)).alias("n_moves"), F.avg("eth_inflow").alias("mean_inflow"), F.avg("eth_outflow").alias("mean_outflow"),
+        F.avg("netflow_eth").alias("mean_netflow"))
+    usual = flows.agg(F.avg("netflow_eth")).first()[0]
+    return near.withColumn("unusual_netflow", F.col("mean_netflow") - F.lit(usual).cast("double"))

@@ -106,3 +106,34 @@ def exchange_name_impact(spark: SparkSession, data_dir: str, terms=EXCHANGE_TERM
     return (listed.join(counts, "term", "left").join(changes, "term", "left").na.fill(0)
             .withColumn("netflow_change", F.col("inflow_change") - F.col("outflow_change"))
             .select("term", "n_addresses", "inflow_change", "outflow_change", "netflow_change"))
+
+
+_NO_ETHER = ("delegatecall", "callcode", "staticcall")       # calls whose value is only named, not sent
+
+
+def exchange_flows_overcount_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily exchange flows beside those of the traces that did move ether.
+
+    A trace moves none if its kind of call never does, its transaction failed, or
+    a call above it in the same transaction failed, which undid it.
+    """
+    traces = tables.traces(spark, data_dir)
+    row = ["tx_hash", "trace_address", "day", "direction", "exchange_address", "counterparty", "value_wei"]
+    sends = F.coalesce(~F.col("call_type").isin(*_NO_ETHER), F.lit(True)) & F.coalesce("tx_success", F.lit(True))
+    sent = (X.exchange_transfers(traces, exchange_set(spark, data_dir), keep_value_wei=True, extra=("call_type", "tx_success"))
+            .groupBy(*row).agg(F.bool_or(sends).alias("sends")))
+    steps = F.split("trace_address", ",")
+    callers = F.transform(F.sequence(F.lit(0), F.size(steps) - 1), lambda n: F.array_join(F.slice(steps, 1, n), ","))
+    failed = traces.where("not success").select("tx_hash", F.col("trace_address").alias("caller")).distinct()
+    undone = (sent.where("trace_address != ''").select("tx_hash", "trace_address", F.explode(callers).alias("caller"))
+              .join(failed, ["tx_hash", "caller"], "left_semi").select("tx_hash", "trace_address", F.lit(True).alias("undone")).distinct())
+    parts = (sent.join(undone, ["tx_hash", "trace_address"], "left").withColumn("moved", F.col("sends") & F.col("undone").isNull())
+             .groupBy("day", "moved").agg(*X.flow_sum_columns()))
+
+    def flows(rows: DataFrame) -> DataFrame:
+        return X.finish_flows(rows.groupBy("day").agg(*[F.sum(c).alias(c) for c in ("_in_hi", "_in_lo", "_out_hi", "_out_lo")]), ["day"])
+
+    moved = flows(parts.where("moved")).select("day", F.col("eth_inflow").alias("_in"), F.col("eth_outflow").alias("_out"))
+    return (flows(parts).join(moved, "day", "left")
+            .withColumns({"moved_inflow": F.coalesce("_in", F.lit(0.0)), "moved_outflow": F.coalesce("_out", F.lit(0.0))})
+            .withColumn("moved_netflow", F.col("moved_inflow") - F.col("moved_outflow")).drop("_in", "_out"))

@@ -53,15 +53,15 @@ def flag_exchange_endpoints(candidates: DataFrame, exchange_set: DataFrame) -> D
     return flag_members(out, "to_address", exchange_set, "address", "to_cex")
 
 
-def exchange_transfers(traces: DataFrame, exchange_set: DataFrame, keep_value_wei: bool = False) -> DataFrame:
+def exchange_transfers(traces: DataFrame, exchange_set: DataFrame, keep_value_wei: bool = False, extra=()) -> DataFrame:
     """Every counted transfer with exactly one exchange endpoint.
 
     Columns: tx_hash, trace_address, block_time, day, direction ('in' when the
     receiver is an exchange, 'out' when the sender is), exchange_address,
-    counterparty, value_eth (and value_wei when asked).  A trace delivered
+    counterparty, value_eth (and value_wei when asked), and ``extra`` ones.  A trace delivered
     more than once counts once.
     """
-    flagged = flag_exchange_endpoints(counted_candidates(traces), exchange_set)
+    flagged = flag_exchange_endpoints(counted_candidates(traces, extra), exchange_set)
     inbound = F.col("to_cex") & ~F.col("from_cex")
     outbound = F.col("from_cex") & ~F.col("to_cex")
     out = (
@@ -71,13 +71,13 @@ def exchange_transfers(traces: DataFrame, exchange_set: DataFrame, keep_value_we
             F.when(inbound, F.lit("in")).otherwise(F.lit("out")).alias("direction"),
             F.when(inbound, F.col("to_address")).otherwise(F.col("from_address")).alias("exchange_address"),
             F.when(inbound, F.col("from_address")).otherwise(F.col("to_address")).alias("counterparty"),
-            "value_wei",
+            "value_wei", *extra,
         )
         .distinct()
         .withColumn("value_eth", wei_to_eth("value_wei"))
     )
     cols = ["tx_hash", "trace_address", "block_time", "day", "direction", "exchange_address",
-            "counterparty", "value_eth"]
+            "counterparty", "value_eth", *extra]
     return out.select(*cols, "value_wei") if keep_value_wei else out.select(*cols)
 
 
