@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from functools import lru_cache
 from itertools import chain, repeat
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 
@@ -29,6 +30,8 @@ class WordTokenizer:
         self._model, normalizer = self._tokenizer.model, self._tokenizer.normalizer
         self._normalized = normalizer.normalize_str if normalizer else str
         self._mark, = self._tokenizer.encode(_MARK, add_special_tokens=False).ids
+        capitals, small = (self._tokenizer.encode(letters, add_special_tokens=False).ids for letters in (ascii_uppercase, ascii_lowercase))
+        self._folded = bytes.lower if capitals == small else bytes      # fewer different words, if case makes no difference
         self._number: dict[bytes, int] = {}
         self._ids, self._ends = np.zeros(1 << 16, dtype=np.uint32), np.zeros(1 << 16, dtype=np.int64)
         self._met_again = np.zeros(1 << 16, dtype=bool)
@@ -108,16 +111,17 @@ class WordTokenizer:
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids of each text; none for NULL."""
-        split = [(text or "").encode().split() for text in texts]
+        split = [self._folded((text or "").encode()).split() for text in texts]
         words = list(chain.from_iterable(split))
+        if len(self._number) > _MOST_WORDS:
+            self._forget()
         numbers = np.fromiter(map(self._number.get, words, repeat(-1)), dtype=np.int64, count=len(words))
-        unknown = numbers < 0
-        self._met_again[numbers[~unknown]] = True
-        if unknown.any():
-            if len(self._number) > _MOST_WORDS:
-                self._forget()
-            self._learn(list({w for w in words if w not in self._number}))
-            numbers = np.fromiter(map(self._number.__getitem__, words), dtype=np.int64, count=len(words))
+        unknown = np.flatnonzero(numbers < 0)
+        self._met_again[numbers[numbers >= 0]] = True
+        if len(unknown):
+            new = [words[k] for k in unknown.tolist()]
+            self._learn(list(dict.fromkeys(new)))
+            numbers[unknown] = np.fromiter(map(self._number.__getitem__, new), dtype=np.int64, count=len(new))
         ends = np.append(0, np.cumsum(self._ends[numbers + 1] - self._ends[numbers]))
         return np.split(self._ids_of(numbers), ends[np.cumsum([len(w) for w in split])[:-1]])
 
