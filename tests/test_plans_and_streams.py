@@ -106,7 +106,7 @@ def test_full_build_twice_gives_the_same_outputs(spark, sf01, store):
     assert a.where(F.col("fee_spike").isNull()).count() == 0
     view = spark.table(store.catalog_name(warehouse.VIEW_NAME))
     assert _same(view, a.drop("next_day_return", "fee_spike"))
-    csv = spark.read.option("header", True).csv(store.latest_path("cex_eth_liquidity_full"))
+    csv = spark.read.option("header", True).csv(f"{store.root}/cex_eth_liquidity_full.csv")
     assert csv.count() == a.count()
 
 
