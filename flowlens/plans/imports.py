@@ -49,32 +49,33 @@ def liquidity_from_answers(spark: SparkSession, flows_folder: str, candles_folde
     """Build the analysis table from folders of raw answers: flow results, candle pages and blocks.
 
     Of several executions with a day, the one submitted last counts.  Every answer
-    is archived with the path of its file; answers without usable content are
-    listed as rejects and do not stop the job.
+    is archived with the path of its file, and the tables are built from the
+    archive; answers without usable content are listed as rejects and do not
+    stop the job.
     """
     store = store or TableStore.for_input(spark, flows_folder)
-    answers = {"flows": files.read_answer_files(spark, flows_folder, FLOW_ANSWER),
-               "candles": files.read_answer_files(spark, candles_folder, CANDLE_ANSWER),
-               "blocks": files.read_answer_files(spark, blocks_folder, BLOCK_ANSWER)}
     archive = None
-    for kind, rows in answers.items():
-        part = rows.select(F.lit(kind).alias("kind"), "file_path", "body")
-        archive = part if archive is None else archive.union(part)
-    store.replace("answers_raw", archive)
+    for kind, folder, columns in (("flows", flows_folder, FLOW_ANSWER), ("candles", candles_folder, CANDLE_ANSWER), ("blocks", blocks_folder, BLOCK_ANSWER)):
+        part = (files.read_answer_files(spark, folder, columns)
+                .select(F.lit(kind).alias("kind"), "file_path", "body", *columns.fieldNames()))
+        archive = part if archive is None else archive.unionByName(part, allowMissingColumns=True)
+    # opening many small files takes longer than all that follows: they are read here only
+    archive = store.replace("answers_raw", archive.hint("rebalance"))
+    candles, blocks = archive.where("kind = 'candles'"), archive.where("kind = 'blocks'")
 
-    executions = R.parse_answers(answers["flows"])
-    bad_blocks = B.block_rejects(answers["blocks"]).select("response_id").distinct()
-    store.replace("answers_rejects", executions.where("answer.result.rows is null").select(F.lit("flows").alias("kind"), "file_path")
-                  .union(C.page_rejects(answers["candles"]).select(F.lit("candles"), "file_path"))
-                  .union(answers["blocks"].join(bad_blocks, "response_id", "left_semi").select(F.lit("blocks"), "file_path")))
+    executions = R.parse_answers(archive.where("kind = 'flows'"))
+    bad_blocks = B.block_rejects(blocks).select("response_id").distinct()
+    store.replace("answers_rejects", executions.where("answer.result.rows is null").select("kind", "file_path")
+                  .union(C.page_rejects(candles).select("kind", "file_path"))
+                  .union(blocks.join(bad_blocks, "response_id", "left_semi").select("kind", "file_path")))
 
     latest = F.max_by(F.struct("eth_inflow", "eth_outflow", "netflow_eth"), F.struct("submitted_at", "execution_id", "row_no"))
     flows = (R.normalize_rows(executions, keep=("submitted_at",)).where("day is not null")
              .groupBy("day").agg(latest.alias("row")).select("day", "row.*"))
     flows = tables.require_rows(store.replace(W.FLOWS_TABLE, flows), "the set of days with flow results")
-    prices = P.price_series(C.explode_candles(answers["candles"])).where(F.col("symbol") == P.MAIN_SYMBOL)
+    prices = P.price_series(C.explode_candles(candles)).where(F.col("symbol") == P.MAIN_SYMBOL)
     store.replace(W.PRICE_TABLE, prices.select(*schemas.PRICE_COLUMNS))
-    sampled, missing = N.network_sample(flows.select("day"), block_times, answers["blocks"])
+    sampled, missing = N.network_sample(flows.select("day"), block_times, blocks)
     store.replace(W.NETWORK_TABLE, sampled)
     store.replace(f"{W.NETWORK_TABLE}_rejects", missing)
     return W.write_analysis(W.publish_facts(store), store)

@@ -6,8 +6,10 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import types as T
 
 from flowlens.plans import imports
+from flowlens.sources import files
 from flowlens.sources.store import TableStore
 
 
@@ -84,3 +86,47 @@ def test_answer_files_become_the_analysis_table(spark, tmp_path):
     assert store.read("answers_raw").count() == 7
     rejects = store.read("answers_rejects").collect()
     assert sorted((r["kind"], "execution_id=c" in r["file_path"] or "response_id=2" in r["file_path"]) for r in rejects) == [("blocks", True), ("flows", True)]
+
+
+def test_answer_files_are_read_once(spark, tmp_path):
+    """The tables come from the archive, so files that change after they were archived make no difference."""
+    answer = {"result": {"rows": [{"day": "2025-10-01", "eth_inflow": 5.0}], "metadata": {"column_names": ["day", "eth_inflow"]}}}
+    flows = "flows/execution_id=a/query_id=1/state=QUERY_STATE_COMPLETED/submitted_at=2025-10-03 00%3A00%3A00/1.txt"
+    _write(tmp_path, flows, json.dumps(answer))
+    _write(tmp_path, "candles/page_id=1/symbol=ETHUSDT/page_no=0/fetched_at=2025-10-04 00%3A00%3A00/http_status=500/1.txt", "busy")
+    _write(tmp_path, "blocks/response_id=1/requested_number=5/fetched_at=2025-10-04 00%3A00%3A00/1.txt", "busy")
+
+    class Changed(TableStore):
+        def replace(self, name, *args, **kwargs):
+            out = super().replace(name, *args, **kwargs)
+            _write(tmp_path, flows, json.dumps(answer).replace("5.0", "6.0"))
+            return out
+
+    times = spark.createDataFrame([(5, 1759320000, "0x5")], "number long, unix_ts long, hash string")
+    folders = [str(tmp_path / k) for k in ("flows", "candles", "blocks")]
+    row, = imports.liquidity_from_answers(spark, *folders, times, store=Changed(spark, str(tmp_path / "store"))).collect()
+    assert row["eth_inflow"] == 5.0
+
+
+def test_many_answer_folders_are_listed_by_few_tasks(spark, tmp_path):
+    for n in range(100):
+        _write(tmp_path, f"many/page_id={n}/1.txt", str(n))
+    before, context = spark.conf.get(files.LISTING_TASKS), spark.sparkContext
+    context.setJobGroup("listing", "lists the folders")
+    rows = files.read_answer_files(spark, str(tmp_path / "many"), T.StructType().add("page_id", "long"))
+    context.setJobGroup("reading", "reads the files")
+    status = context.statusTracker()
+    stages = [status.getStageInfo(s) for job in status.getJobIdsForGroup("listing") for s in status.getJobInfo(job).stageIds]
+    assert 0 < sum(s.numTasks for s in stages) <= 4 * context.defaultParallelism
+    assert spark.conf.get(files.LISTING_TASKS) == before
+    assert sorted((r["page_id"], r["body"]) for r in rows.collect()) == [(n, str(n)) for n in range(100)]
+
+
+def test_path_columns_keep_special_characters_and_nulls(spark, tmp_path):
+    spark.createDataFrame([("a+b c/50%", 1, "x"), ("é=:", 2, "y"), (None, None, "z")], "name string, n long, value string") \
+        .write.partitionBy("name", "n").text(str(tmp_path / "name=outer" / "files"))
+    columns = T.StructType().add("name", "string").add("n", "long")
+    rows = files.read_answer_files(spark, str(tmp_path / "name=outer" / "files"), columns).collect()
+    assert {r["body"].strip(): (r["name"], r["n"]) for r in rows} == {"x": ("a+b c/50%", 1), "y": ("é=:", 2), "z": (None, None)}
+    with pytest.raises(Exception, match="no folder other="):
+        files.read_answer_files(spark, str(tmp_path / "name=outer" / "files"), T.StructType().add("other", "string")).collect()
